@@ -65,3 +65,60 @@ def table_path(spark: SparkSession, name: str, data_dir: str | None = None) -> s
     if data_dir is None:
         return f"{root}/{name}"
     return f"{root}/{scope_of(data_dir)}/{name}"
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a table write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables, extra: str = "") -> str:
+    """Hash of the input files' names, sizes and modification times, plus ``extra``.
+
+    Used to reuse a fitted model only while its inputs are unchanged.
+    """
+    digest = hashlib.sha1(extra.encode())
+    for name in sorted(tables):
+        fs, hpath = _fs_and_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        if not fs.exists(hpath):
+            digest.update(f"{name}:missing".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        digest.update(f"{name}|{'|'.join(sorted(entries))}".encode())
+    return digest.hexdigest()[:16]
+
+
+def reuse_or_build(spark: SparkSession, name: str, data_dir: str, fingerprint: str, build):
+    """Read ``name`` stored under this fingerprint, or build, write and read it back.
+
+    ``build()`` returns a DataFrame. The write is Spark's committed Parquet
+    write, so a stopped job leaves no table that looks finished.
+    """
+    path = table_path(spark, f"{name}/fp={fingerprint}", data_dir)
+    if not committed(spark, path):
+        df = build()
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -25,6 +25,16 @@ def _package_files():
                 yield os.path.join(folder, name)
 
 
+def package_digest() -> str:
+    """Hash of the package's source files, so stored results follow code changes."""
+    digest = hashlib.sha1()
+    for path in sorted(_package_files()):
+        with open(path, "rb") as fh:
+            digest.update(os.path.relpath(path, _PACKAGE_DIR).encode())
+            digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Register a zip of this package with the session's SparkContext, once."""
     sc = spark.sparkContext

@@ -16,6 +16,7 @@ from demandcast.plans.common import (
     zone_weather,
 )
 from demandcast.plans.ingest import write_usage_quarantine
+from demandcast.sources.csv_io import read_csv, write_csv
 from demandcast.sources.population import decoded_population
 from demandcast.sources.schemas import PANEL
 from demandcast.sources.store import table_path
@@ -195,3 +196,10 @@ def demand_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fitted = reports.linear_trend(recent.select("district_id", "date", "demand"))
     return fitted.select("district_id", "date", "demand", "position", "slope", "intercept", "trend")
+
+
+def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the panel as headed CSV, date first, and return it read back with its schema."""
+    path = table_path(spark, "feature_panel_csv", data_dir)
+    write_csv(feature_panel(spark, data_dir), path)
+    return read_csv(spark, path, PANEL)

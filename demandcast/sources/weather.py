@@ -3,8 +3,8 @@
 The feed has resends (exact copies), corrections (same station and time,
 another value, loaded later) and late rows. The current observation of a
 station and time is the row loaded last; among rows loaded at the same
-instant the larger temperature wins, with missing values lowest. NaN
-temperatures are read as missing.
+instant the larger temperature wins, then the larger precipitation, with
+missing values lowest in both. NaN temperatures are read as missing.
 """
 
 from __future__ import annotations

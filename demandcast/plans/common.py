@@ -8,10 +8,12 @@ from demandcast.operators.panel import build_panel, clean_panel, with_split
 from demandcast.operators.policy import relief_calendar
 from demandcast.operators.resample import zone_monthly_weather
 from demandcast.sources.population import population_by_month
-from demandcast.sources.store import table_path
+from demandcast.sources.schemas import PANEL
+from demandcast.sources.store import input_fingerprint, reuse_or_build, table_path
 from demandcast.sources.tables import read_table
 from demandcast.sources.usage import usage_by_month
 from demandcast.sources.weather import current_observations
+from demandcast.workers import package_digest
 
 
 def usage_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,11 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return relief_calendar(read_table(spark, data_dir, "zones"), read_table(spark, data_dir, "policy_windows"))
 
 
-def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled monthly feature panel as a lazy plan."""
+PANEL_INPUTS = ("usage_monthly", "population_monthly", "weather_obs", "districts", "policy_windows", "zones")
+
+
+def feature_panel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled monthly feature panel as a lazy plan over the raw tables."""
     return build_panel(
         usage_months(spark, data_dir),
         read_table(spark, data_dir, "districts"),
@@ -45,6 +50,19 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature panel, built once per state of its input files and code, then read back.
+
+    Jobs read the panel several times (fit, score, forecast); computing it
+    from the raw tables each time would rescan the weather feed, the largest
+    input, once per use. The stored table is keyed by a fingerprint of the
+    input files and the package code, so any change to either rebuilds it.
+    """
+    fp = input_fingerprint(spark, data_dir, PANEL_INPUTS, "panel:" + package_digest())
+    stored = reuse_or_build(spark, "panel_store", data_dir, fp, lambda: feature_panel_plan(spark, data_dir))
+    return stored.select(*[f.name for f in PANEL.fields])
+
+
 def modelling_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned panel rows with their train/test split."""
     return with_split(clean_panel(feature_panel(spark, data_dir)))

@@ -10,6 +10,7 @@ from demandcast.operators.resample import late_arrivals, station_activity as sta
 from demandcast.plans.common import (
     calendar,
     feature_panel,
+    feature_panel_plan,
     modelling_panel,
     observations,
     usage_months,
@@ -30,7 +31,7 @@ def build_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel, quarantine bad usage lines, and store the panel partitioned by year."""
     write_usage_quarantine(spark, data_dir)
     path = table_path(spark, "feature_panel", data_dir)
-    feature_panel(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(path)
+    feature_panel_plan(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(path)
     stored = spark.read.schema(PANEL).parquet(path)
     return stored.select(*[f.name for f in PANEL.fields])
 

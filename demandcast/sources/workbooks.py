@@ -138,10 +138,15 @@ def parse_workbook(content: bytes) -> Iterator[tuple[int, list[str], list[str |
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         date_styles = _date_styles(zf)
-        sheet = zf.read(_first_sheet_path(zf))
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            yield from _sheet_rows(sheet, shared, date_styles)
+
+
+def _sheet_rows(sheet, shared: list[str], date_styles: set[int]) -> Iterator[tuple[int, list[str], list[str | None]]]:
+    """Stream a sheet's rows, clearing each parsed row so memory stays flat."""
     header: list[str] | None = None
     header_row = 0
-    for _, row in ET.iterparse(io.BytesIO(sheet)):
+    for _, row in ET.iterparse(sheet):
         if row.tag != f"{{{NS['m']}}}row":
             continue
         cells = {}

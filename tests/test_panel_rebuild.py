@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from demandcast.plans.common import feature_panel
+from demandcast.plans.common import feature_panel_plan
 from demandcast.plans.panel_rebuild import rebuild_panel, stored_panel
 from demandcast.sources.schemas import RAW_TABLES
 from demandcast.sources.tables import read_table
@@ -25,7 +25,7 @@ def _write_tables(spark, source_dir, target_dir, changes=None):
 
 def _panel_matches(spark, data_dir):
     stored = stored_panel(spark, data_dir, BUCKETS)
-    assert_frame_matches(stored, feature_panel(spark, data_dir).toPandas(), ["district_id", "date"])
+    assert_frame_matches(stored, feature_panel_plan(spark, data_dir).toPandas(), ["district_id", "date"])
 
 
 @pytest.fixture(scope="module")

@@ -214,7 +214,13 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
-    rows = files.select("path", "content").mapInPandas(_parse_batches, ROW_SCHEMA)
+    contents = files.select("path", "content")
+    # Parsing is CPU-bound; a small folder packed into fewer splits than cores is
+    # spread by path first. Large folders already have many splits and are not moved.
+    cores = spark.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() < cores:
+        contents = contents.repartition(cores, "path")
+    rows = contents.mapInPandas(_parse_batches, ROW_SCHEMA)
     ordinals = file_ordinals(spark, files.select(F.col("path").alias("file")))
     return rows.join(ordinals, "file").select(
         "file", "file_ordinal", "row_ordinal", F.map_from_arrays("keys", "values").alias("cells")

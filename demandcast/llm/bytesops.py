@@ -109,3 +109,16 @@ def shingles(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndar
         more = at[width > k] + k
         out[width > k] = mix(out[width > k] * np.uint64(BASE) + hashes[more])
     return out, offsets
+
+
+def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest value among ``width`` consecutive ones, for every start."""
+    bits = np.uint64(max(len(values).bit_length(), 1))
+    tagged = (values >> bits << bits) | np.arange(len(values), dtype=np.uint64)
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max)
+    padded[: len(values)] = tagged
+    table = padded.reshape(-1, width)
+    before = np.minimum.accumulate(table, 1).ravel()
+    after = np.minimum.accumulate(table[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(values) - width + 1
+    return (np.minimum(after[:n], before[width - 1 : width - 1 + n]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)

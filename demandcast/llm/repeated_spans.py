@@ -39,19 +39,6 @@ def _row_key() -> F.Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def window_anchors(grams: np.ndarray, width: int) -> np.ndarray:
-    """Position of the smallest value among ``width`` consecutive ones, for every start."""
-    bits = np.uint64(max(len(grams).bit_length(), 1))
-    tagged = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
-    padded = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max)
-    padded[: len(grams)] = tagged
-    table = padded.reshape(-1, width)
-    before = np.minimum.accumulate(table, 1).ravel()
-    after = np.minimum.accumulate(table[:, ::-1], 1)[:, ::-1].ravel()
-    n = len(grams) - width + 1
-    return (np.minimum(after[:n], before[width - 1 : width - 1 + n]) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-
-
 def stretches(docs: DataFrame) -> DataFrame:
     """Runs of neighbouring windows with one anchor, with hashes of the anchor and of their text."""
 
@@ -62,7 +49,7 @@ def stretches(docs: DataFrame) -> DataFrame:
                 continue
             sums = bytesops.rolling(data)
             grams = bytesops.span_hash(sums, np.arange(len(data) - GRAM + 1), np.arange(GRAM, len(data) + 1))
-            anchor = window_anchors(grams, LEAST - GRAM + 1)
+            anchor = bytesops.smallest_within(grams, LEAST - GRAM + 1)
             step = np.zeros(len(data) + 1, np.int8)
             long = np.diff(offsets) >= LEAST
             np.add.at(step, offsets[:-1][long], 1)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from demandcast.llm.staging import in_tasks
 DIMENSIONS, BITS = 4, 10
 VOCABULARY = "word_bpe_49k.json"
 END_ID, LENGTH = 2, 4096
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
+#: Punctuation that the vocabulary's split pattern always parts from the letters before it.
+TRAILING = ".,;:!?*#$%&()[]{}/+=-\""
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -80,11 +83,18 @@ def in_curve_order(docs: DataFrame) -> DataFrame:
     return keys.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: bytes) -> WordIds:
+    """The encoder of a vocabulary, kept with its known words for the next tasks of a worker."""
+    return WordIds(vocabulary)
+
+
 class WordIds:
     """Token ids of texts, keeping those of frequent words.
 
-    The vocabulary never joins characters across a space or line feed, so a text's
-    ids are the ids of the parts between them, one after another.
+    The vocabulary never joins characters across a space or line feed, nor letters with
+    the punctuation behind them, and ignores case. So a text's ids are the ids of its
+    parts, one after another.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -96,15 +106,43 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        parts = [_lower(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = set().union(*parts).difference(self.known)
+        ends = {word: stem for word in new if (stem := word.rstrip(TRAILING)) != word and stem.isalpha()}
+        self._learn(new.difference(ends) | set(ends.values()) | {word[len(stem) :] for word, stem in ends.items()})
         known = self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = list({word for part in parts for word in part if word not in known})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
+        for word, stem in ends.items():
+            known[word] = known[stem] + known[word[len(stem) :]]
         return [b"".join(map(known.__getitem__, part)) for part in parts]
 
+    def _learn(self, words: set[str]) -> None:
+        words = words.difference(self.known)
+        plain = [word for word in words if word.isalpha() and _latin(word)]
+        if plain:
+            code = self.tokenizer.encode(" ".join(plain), add_special_tokens=False)
+            ids = np.array(code.ids, "<u4")
+            ends = np.searchsorted(np.array(code.word_ids), np.arange(len(plain) + 1)) * 4
+            joined = ids.tobytes()
+            self.known.update((word, joined[a:b]) for word, a, b in zip(plain, ends.tolist(), ends[1:].tolist()))
+        other = list(words.difference(plain))
+        for word, code in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+
+def _latin(text: str) -> bool:
+    """Whether all characters are Latin-1, whose case doesn't depend on what surrounds them."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def _lower(text: str) -> str:
+    return text.lower() if _latin(text) else text
+
 
 def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
     """Pieces of documents with their ids and their place in a sequence.
@@ -116,7 +154,7 @@ def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int =
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []
         room = length

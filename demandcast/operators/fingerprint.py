@@ -2,7 +2,7 @@
 
 A fingerprint is a 64-bit hash of a group's rows that ignores row order:
 each row is hashed with ``xxhash64`` and the group keeps the row count and
-the sums of the hashes' low and high 32-bit halves. Those are plain sums, so
+the sums of the hashes' low and high 32-bit halves, as decimals that no row count overflows, so
 the aggregate combines map-side and a hot key shuffles one partial row per
 task. Repeated rows count, so adding or removing a resend changes the
 fingerprint.
@@ -28,8 +28,8 @@ def group_fingerprint(df: DataFrame, keys: Sequence[str], cols: Sequence[str], n
     h = row_hash(cols)
     parts = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(h.bitwiseAND(F.lit(LOW_32))).alias("_lo"),
-        F.sum(F.shiftright(h, 32)).alias("_hi"),
+        F.sum(h.bitwiseAND(F.lit(LOW_32)).cast("decimal(20)")).alias("_lo"),
+        F.sum(F.shiftright(h, 32).cast("decimal(20)")).alias("_hi"),
     )
     return parts.select(*keys, F.xxhash64("_n", "_lo", "_hi").alias(name))
 

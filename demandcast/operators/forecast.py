@@ -1,8 +1,7 @@
 """Forecast frames, what-if scenarios and their totals.
 
-Scenarios and dashboard settings are small parameter lists. They are
-expanded with ``explode`` over an array literal, which keeps each series'
-rows in place and needs no join.
+Every series is evaluated under every scenario, so scenarios are a table that
+is paired with all rows; dashboard settings are fixed lists that are expanded in place.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ KEYS = ("district_id",)
 POINT_RATES = (0.0, 0.10, -0.10)
 GRID_PRICE_CHANGES = tuple(range(-30, 31, 5))
 GRID_YEARS = tuple(range(1, 11))
-MAX_SCENARIOS = 10_000
 
 
 def future_frame(panel: DataFrame, template_year: int = 2024, years: int = 10,
@@ -39,24 +37,9 @@ def future_frame(panel: DataFrame, template_year: int = 2024, years: int = 10,
     )
 
 
-def scenario_rows(scenarios: DataFrame, limit: int = MAX_SCENARIOS) -> list[tuple[str, float]]:
-    """The (scenario, rate) parameter list, refusing lists longer than ``limit``."""
-    rows = scenarios.select("scenario", "rate").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} price scenarios")
-    return [(r["scenario"], float(r["rate"])) for r in rows]
-
-
-def scenario_array(rows: Sequence[tuple[str, float]]) -> Column:
-    """Array literal of ``struct(scenario, rate)``."""
-    return F.array(*[F.struct(F.lit(s).alias("scenario"), F.lit(float(r)).alias("rate")) for s, r in rows])
-
-
-def with_scenarios(df: DataFrame, rows: Sequence[tuple[str, float]]) -> DataFrame:
+def with_scenarios(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One copy of every row per scenario, with ``scenario`` and ``rate``."""
-    return df.withColumn("_s", F.explode(scenario_array(rows))).select(
-        *[c for c in df.columns], F.col("_s.scenario").alias("scenario"), F.col("_s.rate").alias("rate")
-    )
+    return df.crossJoin(scenarios.select("scenario", F.col("rate").cast("double").alias("rate")))
 
 
 def with_rates(df: DataFrame, rates: Sequence[float] = POINT_RATES) -> DataFrame:

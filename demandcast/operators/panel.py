@@ -1,7 +1,7 @@
 """The monthly feature panel.
 
 One lazy plan: the validated usage months decide which rows exist; zone
-weather, population and the relief calendar are left-joined on month; the
+weather, population and the relief windows are left-joined on month; the
 features are derived per district in date order; and finally every column's
 gaps are filled (backward, then forward).
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import cyclic_cos, cyclic_sin
+from demandcast.operators.policy import with_relief
 from demandcast.operators.windows import fill_gaps, index_to_first, lag_feature, normalize_by_mean
 from demandcast.sources.schemas import PANEL
 
@@ -41,19 +42,18 @@ def adjust_price(fee: str, discount: str):
 
 
 def join_covariates(
-    usage: DataFrame, districts: DataFrame, zone_weather: DataFrame, population: DataFrame, calendar: DataFrame
+    usage: DataFrame, districts: DataFrame, zone_weather: DataFrame, population: DataFrame, windows: DataFrame
 ) -> DataFrame:
     """Left-join the district's zone, zone weather, population and discount onto usage months."""
     zone_of = districts.select("district_id", "zone_id")
     weather = zone_weather.select("zone_id", "month", "temperature", "precipitation")
-    relief = calendar.select("zone_id", "month", "discount")
     pop = population.select("district_id", "month", "population")
-    return (
+    joined = (
         usage.join(zone_of, "district_id", "left")
         .join(pop, ["district_id", "month"], "left")
         .join(weather, ["zone_id", "month"], "left")
-        .join(relief, ["zone_id", "month"], "left")
     )
+    return with_relief(joined, windows)
 
 
 def derive_features(joined: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -94,11 +94,11 @@ def build_panel(
     districts: DataFrame,
     zone_weather: DataFrame,
     population: DataFrame,
-    calendar: DataFrame,
+    windows: DataFrame,
     keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """The filled feature panel, with the columns of ``schemas.PANEL``."""
-    derived = derive_features(join_covariates(usage, districts, zone_weather, population, calendar), keys)
+    derived = derive_features(join_covariates(usage, districts, zone_weather, population, windows), keys)
     filled = fill_gaps(derived, FILLED_COLUMNS, keys)
     return filled.select(*[F.col(f.name).cast(f.dataType) for f in PANEL.fields])
 

@@ -42,6 +42,12 @@ def relief_calendar(
     zones: DataFrame, windows: DataFrame, start: dt.date = SPAN_START, end: dt.date = SPAN_END
 ) -> DataFrame:
     """``zone_id, month, window_id, discount`` for every zone and month of the span."""
+    joined = with_relief(zone_month_spine(zones, start, end), windows)
+    return joined.select("zone_id", "month", "window_id", F.coalesce("discount", F.lit(0.0)).alias("discount"))
+
+
+def with_relief(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add ``window_id`` and ``discount`` of the window covering each row's ``zone_id`` and ``month``, else nulls."""
     covered = window_months(windows)
     zonal = covered.filter(F.col("zone_id").isNotNull()).select(
         "zone_id", "month", F.col("window_id").alias("z_window"), F.col("discount").alias("z_discount")
@@ -49,11 +55,9 @@ def relief_calendar(
     general = covered.filter(F.col("zone_id").isNull()).select(
         "month", F.col("window_id").alias("g_window"), F.col("discount").alias("g_discount")
     )
-    spine = zone_month_spine(zones, start, end)
-    joined = spine.join(zonal, ["zone_id", "month"], "left").join(general, ["month"], "left")
+    joined = rows.join(zonal, ["zone_id", "month"], "left").join(general, ["month"], "left")
     return joined.select(
-        "zone_id",
-        "month",
+        *rows.columns,
         F.coalesce("z_window", "g_window").alias("window_id"),
-        F.coalesce("z_discount", "g_discount", F.lit(0.0)).alias("discount"),
+        F.coalesce("z_discount", "g_discount").alias("discount"),
     )

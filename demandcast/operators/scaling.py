@@ -43,8 +43,3 @@ def standardize(df: DataFrame, scaler: DataFrame, cols: Sequence[str], keys: Seq
     return joined.withColumns(
         {f"{c}{suffix}": (F.col(c) - F.col(f"mean_{c}")) / F.col(f"scale_{c}") for c in cols}
     )
-
-
-def unstandardize(z, scaler_col: str):
-    """``z × scale + mean`` for the scaler columns of ``scaler_col``."""
-    return z * F.col(f"scale_{scaler_col}") + F.col(f"mean_{scaler_col}")

@@ -9,7 +9,7 @@ from demandcast.operators.policy import relief_calendar
 from demandcast.operators.resample import zone_monthly_weather
 from demandcast.sources.population import population_by_month
 from demandcast.sources.schemas import PANEL
-from demandcast.sources.store import input_fingerprint, reuse_or_build, table_path
+from demandcast.sources.store import input_fingerprint, reuse_or_build, new_version
 from demandcast.sources.tables import read_table
 from demandcast.sources.usage import usage_by_month
 from demandcast.sources.weather import current_observations
@@ -46,7 +46,7 @@ def feature_panel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "districts"),
         zone_weather(spark, data_dir),
         population_months(spark, data_dir),
-        calendar(spark, data_dir),
+        read_table(spark, data_dir, "policy_windows"),
     )
 
 
@@ -75,6 +75,6 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, data_dir: str) ->
     written table cuts the lineage, and a lost executor recomputes from it
     rather than from the raw inputs.
     """
-    path = table_path(spark, f"_stage/{name}", data_dir)
+    path = new_version(spark, f"_stage/{name}", data_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

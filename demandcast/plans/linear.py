@@ -15,7 +15,7 @@ from demandcast.operators.regression import linear_prediction, ols_fit
 from demandcast.operators.reports import latest_row
 from demandcast.operators.scaling import fit_scaler, scaler_long, standardize
 from demandcast.plans.common import feature_panel, modelling_panel
-from demandcast.sources.store import table_path
+from demandcast.sources.store import new_version
 from demandcast.sources.tables import read_table
 
 MIN_TRAIN_ROWS = 8
@@ -55,7 +55,7 @@ def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, predicted and residual demand of every month; stored for later comparison."""
     log = linear_prediction_log(modelling_panel(spark, data_dir))
-    path = table_path(spark, "prediction_log/linear", data_dir)
+    path = new_version(spark, "prediction_log/linear", data_dir)
     log.write.mode("overwrite").parquet(path)
     return spark.read.schema(log.schema).parquet(path)
 
@@ -153,7 +153,7 @@ def _used_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenarios(spark: SparkSession, data_dir: str):
-    return fc.scenario_rows(read_table(spark, data_dir, "price_scenarios"))
+    return read_table(spark, data_dir, "price_scenarios")
 
 
 def _hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

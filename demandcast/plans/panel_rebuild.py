@@ -20,6 +20,7 @@ Folders of earlier versions are left in place.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from demandcast.operators.fingerprint import combine, group_fingerprint
 from demandcast.operators.panel import build_panel
-from demandcast.operators.policy import relief_calendar
 from demandcast.operators.resample import zone_monthly_weather
 from demandcast.sources.population import population_by_month
 from demandcast.sources.schemas import PANEL, RAW_TABLES
@@ -37,6 +37,7 @@ from demandcast.sources.usage import usage_by_month
 from demandcast.sources.weather import current_observations
 from demandcast.workers import package_digest
 
+STORE = "panel_rebuild"
 BUCKETS = 32
 STAGED = StructType([*PANEL.fields, StructField("bucket", IntegerType())])
 
@@ -96,8 +97,7 @@ def panel_for_districts(spark: SparkSession, data_dir: str, keys: DataFrame | No
     usage = usage_by_month(usage_raw)
     population = population_by_month(pop_raw)
     weather = zone_monthly_weather(current_observations(obs), t["zones"])
-    calendar = relief_calendar(t["zones"], t["policy_windows"])
-    return build_panel(usage, districts, weather, population, calendar)
+    return build_panel(usage, districts, weather, population, t["policy_windows"])
 
 
 def _bucket_dir(root: str, bucket: int, fp: int) -> str:
@@ -131,17 +131,18 @@ def stored_panel(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) ->
     return spark.read.schema(PANEL).parquet(*folders) if folders else None
 
 
-def rebuild_panel(spark: SparkSession, data_dir: str, buckets: int = BUCKETS,
-                  max_buckets: int | None = None) -> DataFrame:
+def _write_bucket(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").parquet(path)
+
+
+def rebuild_panel(spark: SparkSession, data_dir: str, buckets: int = BUCKETS, store: str = STORE) -> DataFrame:
     """Bring the stored panel up to date with the inputs; returns the status of every district.
 
-    ``max_buckets`` bounds how many buckets this call rebuilds (for a bounded
-    maintenance window); the others stay pending and a later call resumes.
-    Status columns: ``district_id, bucket, status`` (new, changed, unchanged,
-    removed), ``rebuilt`` (its rows were rebuilt from the raw inputs),
-    ``pending`` (its bucket still waits) and ``panel_rows`` in the stored panel.
+    A run stopped at any point resumes at the first bucket it had not written.
+    Columns: ``district_id, status`` (new, changed, unchanged, removed), ``rebuilt``
+    (its rows were rebuilt from the raw inputs) and ``n_rows`` in the stored panel.
     """
-    root = table_path(spark, "panel_rebuild", data_dir)
+    root = table_path(spark, store, data_dir)
     ensure_checkpoint_dir(spark)
     current = district_fingerprints(spark, data_dir, buckets, package_digest()).checkpoint()
     prev = _read_state(spark, root, buckets)
@@ -164,7 +165,6 @@ def rebuild_panel(spark: SparkSession, data_dir: str, buckets: int = BUCKETS,
 
     todo = sorted(k for k, fp in cur_fps.items()
                   if prev_fps.get(k) != fp and not committed(spark, _bucket_dir(root, k, fp)))
-    now = todo if max_buckets is None else todo[:max_buckets]
     if todo:
         run = hashlib.sha1(repr((sorted(cur_fps.items()), sorted(prev_fps.items()))).encode()).hexdigest()[:16]
         staging = f"{root}/staging/run={run}"
@@ -174,38 +174,34 @@ def rebuild_panel(spark: SparkSession, data_dir: str, buckets: int = BUCKETS,
             rebuilt = panel_for_districts(spark, data_dir, keys).withColumn("bucket", bucket_of("district_id", buckets))
             rebuilt.filter(F.col("bucket").isin(todo)).write.mode("overwrite").partitionBy("bucket").parquet(staging)
         staged = spark.read.schema(STAGED).parquet(staging)
-        for k in now:
+        for k in todo:
             rows = staged.filter(F.col("bucket") == k).drop("bucket")
             if k in prev_fps:
                 keep = status.filter((F.col("bucket") == k) & (F.col("status") == "unchanged")).select("district_id")
                 old = spark.read.schema(PANEL).parquet(_bucket_dir(root, k, prev_fps[k]))
                 rows = rows.unionByName(old.join(keep, "district_id", "left_semi"))
-            rows.write.mode("overwrite").parquet(_bucket_dir(root, k, cur_fps[k]))
-
-    waiting = sorted(set(todo) - set(now))
-    if not waiting:
-        fps = spark.createDataFrame(sorted(cur_fps.items()), "bucket int, bucket_fp bigint")
-        current.join(fps, "bucket").select(
-            "district_id", "bucket", "fp", "bucket_fp", F.lit(buckets).alias("buckets")
-        ).write.mode("overwrite").parquet(f"{root}/state")
-        folders = {k: cur_fps[k] for k in cur_fps}
-    else:
-        folders = {k: (cur_fps[k] if k not in waiting else prev_fps.get(k)) for k in cur_fps}
-    paths = [_bucket_dir(root, k, fp) for k, fp in sorted(folders.items()) if fp is not None]
-    panel = spark.read.schema(PANEL).parquet(*paths) if paths else spark.createDataFrame([], PANEL)
-    counts = panel.groupBy("district_id").agg(F.count(F.lit(1)).alias("panel_rows"))
+            _write_bucket(rows, _bucket_dir(root, k, cur_fps[k]))
 
-    pending = F.col("bucket").isin(waiting) if waiting else F.lit(False)
+    fps = spark.createDataFrame(sorted(cur_fps.items()), "bucket int, bucket_fp bigint")
+    current.join(fps, "bucket").select(
+        "district_id", "bucket", "fp", "bucket_fp", F.lit(buckets).alias("buckets")
+    ).write.mode("overwrite").parquet(f"{root}/state")
+    paths = [_bucket_dir(root, k, fp) for k, fp in sorted(cur_fps.items())]
+    panel = spark.read.schema(PANEL).parquet(*paths) if paths else spark.createDataFrame([], PANEL)
+    counts = panel.groupBy("district_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return status.join(counts, "district_id", "left").select(
         "district_id",
-        "bucket",
         "status",
-        (F.col("status").isin("new", "changed") & ~pending).alias("rebuilt"),
-        pending.alias("pending"),
-        F.when(F.col("status") != "removed", F.coalesce("panel_rows", F.lit(0))).cast("bigint").alias("panel_rows"),
+        F.col("status").isin("new", "changed").alias("rebuilt"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
     )
 
 
 def panel_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored panel for districts whose inputs changed; status per district."""
     return rebuild_panel(spark, data_dir)
+
+
+def first_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for a store in which nothing has been built yet."""
+    return rebuild_panel(spark, data_dir, store=f"{STORE}_{uuid.uuid4().hex}")

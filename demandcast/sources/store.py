@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -122,3 +124,11 @@ def reuse_or_build(spark: SparkSession, name: str, data_dir: str, fingerprint: s
         df = build()
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def new_version(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A folder for one more version of a stored table; names sort by time.
+
+    Earlier versions stay, so a DataFrame that reads one keeps working.
+    """
+    return f"{table_path(spark, name, data_dir)}/run={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

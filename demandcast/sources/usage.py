@@ -48,14 +48,13 @@ def quarantine_usage(raw: DataFrame) -> DataFrame:
 def first_line_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
     """Keep, per key, the row with the smallest ``order`` value.
 
-    Written as ``min(struct(order, ...))`` so it runs as a hash aggregate with
-    map-side combine instead of a sort; ``order`` must be unique per key.
+    One ``min_by`` per column, so numbers are kept in a hash aggregate with
+    map-side combine and nothing is sorted; ``order`` must be unique per key.
     """
     payload = [order] + [c for c in columns if c != order]
     return (
         df.groupBy(*keys)
-        .agg(F.min(F.struct(*payload)).alias("_first"))
-        .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload])
+        .agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in payload[1:]])
     )
 
 

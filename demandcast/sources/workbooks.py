@@ -40,6 +40,7 @@ BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47
 # Day 0 of the 1900 date system as Excel counts it (serial 1 is 1900-01-01,
 # shifted by the phantom 1900-02-29, which is why the epoch is 1899-12-30).
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+EPOCH_1904 = dt.datetime(1904, 1, 1)
 
 ROW_SCHEMA = "file string, row_ordinal bigint, keys array<string>, values array<string>"
 
@@ -99,16 +100,22 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def _serial_to_text(serial: float) -> str:
+def _epoch(zf: zipfile.ZipFile) -> dt.datetime:
+    """Day 0 of the workbook's own date system."""
+    settings = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", NS)
+    return EPOCH_1904 if settings is not None and settings.get("date1904") in ("1", "true") else EXCEL_EPOCH
+
+
+def _serial_to_text(serial: float, epoch: dt.datetime = EXCEL_EPOCH) -> str:
     """ISO text of a date serial: a date when it has no time of day, else a timestamp to the millisecond."""
-    moment = EXCEL_EPOCH + dt.timedelta(milliseconds=round(serial * 86_400_000))
+    moment = epoch + dt.timedelta(milliseconds=round(serial * 86_400_000))
     if moment.time() == dt.time(0):
         return moment.date().isoformat()
     text = moment.isoformat(sep=" ", timespec="milliseconds")
     return text[:-4] if text.endswith(".000") else text
 
 
-def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_text(cell, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find("m:is", NS)
@@ -124,7 +131,7 @@ def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
     if kind == "e":
         return None
     if kind == "n" and int(cell.get("s", "0")) in date_styles:
-        return _serial_to_text(float(text))
+        return _serial_to_text(float(text), epoch)
     return text
 
 
@@ -132,17 +139,31 @@ def parse_workbook(content: bytes) -> Iterator[tuple[int, list[str], list[str |
     """Rows of the first sheet below its header: ``(row_ordinal, keys, values)``.
 
     The first non-empty row is the header; blank header cells are named
-    ``column_<n>`` by their 1-based position. ``row_ordinal`` is the row's
+    ``column_<n>`` by their 1-based position, as are cells right of the last
+    header, and repeated headers get a number. ``row_ordinal`` is the row's
     position below the header (1 for the row right under it).
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         date_styles = _date_styles(zf)
         with zf.open(_first_sheet_path(zf)) as sheet:
-            yield from _sheet_rows(sheet, shared, date_styles)
+            yield from _sheet_rows(sheet, shared, date_styles, _epoch(zf))
+
+
+def _column_names(cells: dict[int, str | None]) -> list[str]:
+    """A different name for every column: repeated headers are numbered from the second on."""
+    names: list[str] = []
+    for i in range(max(cells) + 1):
+        name = base = cells.get(i) or f"column_{i + 1}"
+        number = 1
+        while name in names:
+            number += 1
+            name = f"{base}_{number}"
+        names.append(name)
+    return names
 
 
-def _sheet_rows(sheet, shared: list[str], date_styles: set[int]) -> Iterator[tuple[int, list[str], list[str | None]]]:
+def _sheet_rows(sheet, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> Iterator[tuple[int, list[str], list[str | None]]]:
     """Stream a sheet's rows, clearing each parsed row so memory stays flat."""
     header: list[str] | None = None
     header_row = 0
@@ -153,18 +174,19 @@ def _sheet_rows(sheet, shared: list[str], date_styles: set[int]) -> Iterator[tup
         for pos, cell in enumerate(row.findall("m:c", NS)):
             ref = cell.get("r")
             col = _column_index(ref) if ref else pos
-            cells[col] = _cell_text(cell, shared, date_styles)
+            cells[col] = _cell_text(cell, shared, date_styles, epoch)
         number = int(row.get("r", header_row + 1))
         row.clear()
         if header is None:
             if not cells:
                 continue
-            width = max(cells) + 1
-            header = [cells.get(i) or f"column_{i + 1}" for i in range(width)]
+            header = _column_names(cells)
             header_row = number
             continue
         if all(v is None for v in cells.values()):
             continue
+        if max(cells) >= len(header):
+            header = _column_names({**dict(enumerate(header)), max(cells): None})
         yield number - header_row, header, [cells.get(i) for i in range(len(header))]
 
 
@@ -215,11 +237,6 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
         .load(folder)
     )
     contents = files.select("path", "content")
-    # Parsing is CPU-bound; a small folder packed into fewer splits than cores is
-    # spread by path first. Large folders already have many splits and are not moved.
-    cores = spark.sparkContext.defaultParallelism
-    if contents.rdd.getNumPartitions() < cores:
-        contents = contents.repartition(cores, "path")
     rows = contents.mapInPandas(_parse_batches, ROW_SCHEMA)
     ordinals = file_ordinals(spark, files.select(F.col("path").alias("file")))
     return rows.join(ordinals, "file").select(

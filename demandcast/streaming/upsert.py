@@ -1,12 +1,12 @@
 """Merge batches of usage lines into a stored monthly table keyed by district and month.
 
-Batch ``b`` holds the lines with ``line_no`` in its range. Merging it writes
+Batch ``b`` holds the lines up to ``line_no`` b that no earlier batch holds. Merging it writes
 the batch's first valid line per key to ``data/batch=<b>`` and then a commit
 marker ``_commits/batch=<b>``. The stored table is the latest compacted
 snapshot plus the committed batches after it, resolved per key by the
 smallest ``line_no``: a new key is inserted, a smaller ``line_no`` replaces
 the stored row, a larger one is ignored. Re-applying a batch rewrites the
-same files, and a restart skips committed batches. Every ``compact_every``
+same files, and a restart goes on behind the last committed line, with any batch size. Every ``compact_every``
 batches the resolved table is written as a snapshot so reads stay short.
 """
 
@@ -62,7 +62,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, store: str, batch: int) -
         "avg_fee", "price_delta_pct", "price_level",
     )
     kept.write.mode("overwrite").parquet(f"{store}/data/batch={batch}")
-    spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(f"{store}/_commits/batch={batch}")
+    spark.createDataFrame([(batch,)], "batch bigint").write.mode("overwrite").parquet(f"{store}/_commits/batch={batch}")
 
 
 def compact(spark: SparkSession, store: str, upto: int) -> None:
@@ -80,14 +80,13 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, store: str, batch_size
         return read_store(spark, store)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     size = batch_size or max(1, math.ceil((hi - lo + 1) / n_batches))
-    total = math.ceil((hi - lo + 1) / size)
-    done = set(committed_batches(spark, store))
-    for b in range(total):
-        if b in done:
-            continue
-        start = lo + b * size
-        part = raw.filter((F.col("line_no") >= start) & (F.col("line_no") < start + size))
-        merge_batch(spark, part, store, b)
-        if compact_every and (b + 1) % compact_every == 0:
-            compact(spark, store, b)
+    start = max([lo, *(b + 1 for b in committed_batches(spark, store))])
+    merged = 0
+    while start <= hi:
+        last = min(start + size - 1, hi)
+        merge_batch(spark, raw.filter(F.col("line_no").between(start, last)), store, last)
+        merged += 1
+        if compact_every and merged % compact_every == 0:
+            compact(spark, store, last)
+        start = last + 1
     return read_store(spark, store)

@@ -5,8 +5,8 @@ stores them under ``obs/batch_id=<id>/month=<m>``. It then recomputes only
 the months it touched, from the candidates of all batches up to itself
 (latest load wins, as in the batch ingest), and writes those zone months to
 ``monthly/batch_id=<id>``. Reading the table keeps, per zone and month, the
-row of the latest batch. Late rows are accepted up to ``max_lateness``;
-later ones go to ``too_late/`` and are not counted.
+row of the latest batch. Rows count however late they come, and a zone that
+loses its last observation of a month to a correction is written with none.
 """
 
 from __future__ import annotations
@@ -18,21 +18,15 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import SPAN_END, SPAN_START, month_start
 from demandcast.operators.policy import zone_month_spine
-from demandcast.operators.resample import station_months, zone_weather_from_station_months
+from demandcast.operators.resample import station_months
 from demandcast.sources.schemas import WEATHER_OBS
 from demandcast.sources.weather import current_observations
 
-MAX_LATENESS_DAYS = 63
 
-
-def _process_batch(out_dir: str, max_lateness_days: int):
+def _process_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lateness = F.timestamp_diff("DAY", F.col("obs_ts"), F.col("loaded_at"))
-        too_late = lateness > max_lateness_days
-        batch.filter(too_late).write.mode("overwrite").parquet(f"{out_dir}/too_late/batch_id={batch_id}")
-        accepted = batch.filter(~too_late)
-        candidates = current_observations(accepted).withColumn("month", month_start(F.col("obs_ts")))
+        candidates = current_observations(batch).withColumn("month", month_start(F.col("obs_ts")))
         candidates.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/obs/batch_id={batch_id}")
         touched = [r["month"] for r in candidates.select("month").distinct().collect()]
         if not touched:
@@ -49,13 +43,15 @@ def _process_batch(out_dir: str, max_lateness_days: int):
             F.coalesce(F.avg(F.when(F.col("p_n") > 0, F.col("p_sum"))), F.lit(0.0)).alias("precipitation"),
             F.sum("n_obs").cast("bigint").alias("n_obs"),
         )
+        seen = history.select("zone_id", "month").distinct()
+        per_zone = seen.join(per_zone, ["zone_id", "month"], "left").fillna(0, ["precipitation", "n_obs"])
         per_zone.write.mode("overwrite").parquet(f"{out_dir}/monthly/batch_id={batch_id}")
 
     return handle
 
 
 def run_weather_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 1, max_lateness_days: int = MAX_LATENESS_DAYS) -> None:
+                       max_files_per_trigger: int = 1) -> None:
     """Consume every file now in ``source_dir`` and stop; a later call resumes from the checkpoint."""
     stream = (
         spark.readStream.schema(WEATHER_OBS)
@@ -63,7 +59,7 @@ def run_weather_stream(spark: SparkSession, source_dir: str, out_dir: str, check
         .parquet(source_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(_process_batch(out_dir, max_lateness_days))
+        stream.writeStream.foreachBatch(_process_batch(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -89,8 +85,3 @@ def read_monthly(spark: SparkSession, out_dir: str, zones: DataFrame,
             F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
         )
     )
-
-
-def monthly_from_batch(obs: DataFrame, zones: DataFrame) -> DataFrame:
-    """The same table computed in one batch job, for comparison."""
-    return zone_weather_from_station_months(station_months(current_observations(obs)), zones)

@@ -1,4 +1,4 @@
-"""Incremental panel rebuild: change detection, bounded runs that resume, and equality with a full build."""
+"""Incremental panel rebuild: change detection, stopped runs that resume, and equality with a full build."""
 
 import os
 import tempfile
@@ -38,15 +38,15 @@ def test_first_run_builds_everything_then_nothing_changes(spark, source_dir):
     _write_tables(spark, source_dir, data_dir)
     first = rebuild_panel(spark, data_dir, BUCKETS).toPandas()
     assert set(first["status"]) == {"new"}
-    assert first["rebuilt"].all() and not first["pending"].any()
+    assert first["rebuilt"].all()
     _panel_matches(spark, data_dir)
     second = rebuild_panel(spark, data_dir, BUCKETS).toPandas()
     assert set(second["status"]) == {"unchanged"}
     assert not second["rebuilt"].any()
-    assert sorted(second["panel_rows"]) == sorted(first["panel_rows"])
+    assert sorted(second["n_rows"]) == sorted(first["n_rows"])
 
 
-def test_changed_districts_are_rebuilt_and_a_bounded_run_resumes(spark, source_dir):
+def test_changed_districts_are_rebuilt_and_a_stopped_run_resumes(spark, source_dir, monkeypatch):
     data_dir = tempfile.mkdtemp(prefix="rebuild-input-")
     _write_tables(spark, source_dir, data_dir)
     rebuild_panel(spark, data_dir, BUCKETS).count()
@@ -65,16 +65,21 @@ def test_changed_districts_are_rebuilt_and_a_bounded_run_resumes(spark, source_d
             "temperature", F.when(F.col("zone_id") == zone, F.col("temperature") + 0.5).otherwise(F.col("temperature"))),
     })
 
-    partial = rebuild_panel(spark, data_dir, BUCKETS, max_buckets=1).toPandas()
-    changed = set(partial[partial["status"] == "changed"]["district_id"].astype(int))
-    assert changed == expected
-    touched = set(partial[partial["status"] == "changed"]["bucket"])
-    if len(touched) > 1:
-        assert partial["pending"].any()
-    assert not (partial["rebuilt"] & partial["pending"]).any()
+    written = []
 
+    def stop_after_one(rows, path):
+        if written:
+            raise KeyboardInterrupt
+        written.append(path)
+        rows.write.mode("overwrite").parquet(path)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr("demandcast.plans.panel_rebuild._write_bucket", stop_after_one)
+        try:
+            rebuild_panel(spark, data_dir, BUCKETS)
+        except KeyboardInterrupt:
+            pass
     resumed = rebuild_panel(spark, data_dir, BUCKETS).toPandas()
-    assert not resumed["pending"].any()
     assert set(resumed[resumed["rebuilt"]]["district_id"].astype(int)) == expected
     _panel_matches(spark, data_dir)
 

@@ -68,3 +68,18 @@ def test_read_folder_and_cast(spark, tmp_path):
     assert str(typed[0]["when"]) == "2018-01-01 09:00:00"
     assert str(typed[1]["when"]) == "2018-01-02 00:00:00"
     assert all(r["absent"] is None for r in typed)
+
+
+def test_repeated_headers_remarks_and_the_1904_calendar():
+    cell = lambda ref, text: f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    sheet = f'''<worksheet xmlns="{M}"><sheetData><row r="1">{cell("A1", "day")}{cell("B1", "rain")}{cell("C1", "rain")}</row>
+<row r="2"><c r="A2" s="2"><v>1</v></c><c r="B2"><v>3</v></c><c r="C2"><v>4</v></c>{cell("E2", "checked")}</row></sheetData></worksheet>'''
+    source, target = zipfile.ZipFile(io.BytesIO(_workbook())), io.BytesIO()
+    with zipfile.ZipFile(target, "w") as changed:
+        for name in source.namelist():
+            text = source.read(name).decode()
+            text = sheet if name.endswith("data.xml") else text.replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+            changed.writestr(name, text)
+    assert list(parse_workbook(target.getvalue())) == [
+        (1, ["day", "rain", "rain_2", "column_4", "column_5"], ["1904-01-02", "3", "4", None, "checked"])
+    ]

@@ -25,7 +25,7 @@ def _star(edges: DataFrame, upward: bool) -> DataFrame:
 
 
 def components(edges: DataFrame, folder: str) -> DataFrame:
-    """``node`` and ``component``, its smallest reachable node, for every node of ``edges(a, b)``.
+    """``node`` and ``component``, its smallest reachable node, for every node of ``edges(a, b)`` that has a smaller one.
 
     Self-links and repeated links change nothing. Each round halves the distance to
     the smallest node at least, and is written to ``folder`` before the next.

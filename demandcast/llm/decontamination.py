@@ -31,6 +31,7 @@ IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
 BITMAP_BITS = 22
 PHRASES_PER_BLOCK = 20_000
 WINDOW = 10
+SEGMENT_BYTES = 1 << 21
 SEGMENT = "segment long, doc_ids array<long>, firsts binary, terms binary, ends binary, positions binary"
 MATCHES = "segment long, row int, doc_id long, n_words long, items array<long>, spans array<struct<start:int,stop:int>>"
 
@@ -85,7 +86,7 @@ def build_index(docs: DataFrame, marks: np.ndarray) -> DataFrame:
 
         wanted = np.unpackbits(packed).astype(bool)
         number = TaskContext.get().partitionId() << 32
-        for block in bytesops.blocks(batches):
+        for block in bytesops.blocks(batches, limit=SEGMENT_BYTES):
             terms, firsts = terms_of(block.column("text"))
             at = np.flatnonzero(wanted[_slots(terms)])
             order = np.argsort(terms[at], kind="stable")

@@ -88,22 +88,21 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     """
     weights = np.zeros(len(scale) + 1)
     alphas = np.zeros(len(rows))
-    vectors = []
-    for found in rows:
-        x = scale[found]
-        vectors.append(np.append(x / max(np.sqrt(x @ x), 1e-9), 1.0))
-    index = [np.append(found, len(scale)) for found in rows]
+    norms = [max(np.sqrt(scale[found] @ scale[found]), 1e-9) for found in rows]
     signs = np.where(labels > 0, 1.0, -1.0)
     share = np.array([max((labels == k).mean(), 1e-9) for k in (0, 1)])
     caps = cost * np.minimum(0.5 / share, 10.0)[labels]
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            x, at = vectors[i], index[i]
-            gradient = signs[i] * (weights[at] @ x) - 1.0
-            new = min(max(alphas[i] - gradient / (x @ x), 0.0), caps[i])
+            # A vector has length 1, and 1 more for the bias.
+            x = scale[rows[i]] / norms[i]
+            gradient = signs[i] * (weights[rows[i]] @ x + weights[-1]) - 1.0
+            new = min(max(alphas[i] - gradient / 2.0, 0.0), caps[i])
             if new != alphas[i]:
-                weights[at] += (new - alphas[i]) * signs[i] * x
+                step = (new - alphas[i]) * signs[i]
+                weights[rows[i]] += step * x
+                weights[-1] += step
                 alphas[i] = new
     return weights
 

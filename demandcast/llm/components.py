@@ -19,7 +19,7 @@ def _star(edges: DataFrame, upward: bool) -> DataFrame:
         pairs = pairs.unionByName(pairs.selectExpr("v as u", "u as v"))
     lowest = pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low") if upward else F.min("v").alias("low"))
     if upward:
-        return pairs.join(lowest, "u").where("v > u").selectExpr("v as a", "low as b").distinct()
+        return pairs.join(lowest, "u").where("v > u").selectExpr("v as a", "low as b")
     moved = pairs.join(lowest, "u").where("v <> low").selectExpr("v as a", "low as b")
     return moved.unionByName(lowest.selectExpr("u as a", "low as b")).distinct()
 

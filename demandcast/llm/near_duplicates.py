@@ -84,7 +84,8 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
     """Candidate pairs: at most ``reach`` apart in a tree's order, with a common prefix, of different parts.
 
-    ``forest`` has ``tree, key, sketch, doc_id, part``.
+    ``forest`` has ``tree, key, sketch, doc_id, part``. Documents that have a candidate
+    only between ``reach`` and ``FAR_REACH`` are paired with themselves.
     """
     least = similarity - SLACK
 
@@ -94,21 +95,26 @@ def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
             table = pa.Table.from_batches([batch])
             if carried is not None:
                 table = pa.concat_tables([carried, table])
-            carried = table.slice(max(0, len(table) - reach))
+            carried = table.slice(max(0, len(table) - FAR_REACH))
             n = len(table)
             part, ids, tree = (table.column(c).to_numpy() for c in ("part", "doc_id", "tree"))
             keys = np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint32).reshape(n, DEPTH)
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(n, TREES * DEPTH)
-            for lag in range(1, min(reach + 1, n)):
+            for lag in range(1, min(FAR_REACH + 1, n)):
                 near = (keys[lag:, :LEAST_DEPTH] == keys[:-lag, :LEAST_DEPTH]).all(1) & (tree[lag:] == tree[:-lag]) & (part[lag:] != part[:-lag])
                 at = np.flatnonzero(near)
                 alike = (sketches[at + lag] == sketches[at]).mean(1)
-                at, alike = at[alike >= least], alike[alike >= least]
+                at = at[alike >= least]
                 a, b = ids[at], ids[at + lag]
+                if lag > reach:
+                    a = b = np.unique(np.concatenate([a, b]))
+                    alike = np.zeros(len(a))
+                else:
+                    alike = alike[alike >= least]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], ["a", "b", "alike"])
 
     ordered = forest.repartitionByRange("tree", "key", "sketch", "doc_id").sortWithinPartitions("tree", "key", "sketch", "doc_id")
-    return in_tasks(ordered, beside, "a long, b long, alike double").where("a <> b").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return in_tasks(ordered, beside, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -138,10 +144,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         folder,
         "classes",
     )
-    forest = classes.select("doc_id", "sketch", F.posexplode("trees").alias("tree", "key"))
+    trees = F.posexplode("trees").alias("tree", "key")
     similarity = percent / 100
-    candidates = staged(neighbours(forest.withColumn("part", F.col("doc_id")), similarity, REACH), folder, "candidates")
-    ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    found = staged(neighbours(classes.select("doc_id", "sketch", trees, F.col("doc_id").alias("part")), similarity, REACH), folder, "candidates")
+    ids = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    candidates = found.where("a <> b")
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), folder, "texts")
 
     ends = candidates.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("doc_id"))
@@ -154,11 +161,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     turn = 0
     while True:
         turn += 1
-        parts = forest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        parts = parts.select("doc_id", "sketch", "tree", "key", F.coalesce("component", "doc_id").alias("part"))
-        more = neighbours(parts, similarity, FAR_REACH).join(candidates.select("a", "b"), ["a", "b"], "left_anti")
+        parts = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        parts = parts.select("doc_id", "sketch", trees, F.coalesce("component", "doc_id").alias("part"))
+        more = neighbours(parts, similarity, FAR_REACH).where("a <> b").join(candidates.select("a", "b"), ["a", "b"], "left_anti")
         more = staged(more, folder, f"candidates-{turn}")
-        new = staged(confirmed(more, docs, size, percent), folder, f"links-{turn}") if not more.isEmpty() else more
+        new = staged(confirmed(more, texts, size, percent), folder, f"links-{turn}") if not more.isEmpty() else more
         if new.isEmpty():
             break
         candidates, links = candidates.unionByName(more), links.unionByName(new.select("a", "b"))

@@ -5,6 +5,7 @@ column fails at the scan instead of far downstream.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     DoubleType,
     IntegerType,
@@ -76,6 +77,20 @@ PRICE_SCENARIOS = _schema(
     ("rate", DoubleType()),
 )
 
+# Spreadsheet files of single sites, one row per file.
+WORKBOOKS = _schema(
+    ("file_id", LongType()),
+    ("site_id", LongType()),
+    ("kind", StringType()),
+    ("content", BinaryType()),
+)
+
+# Demand exports of the same sites, as CSV files.
+DEMAND_FILES = _schema(
+    ("site_id", LongType()),
+    ("content", BinaryType()),
+)
+
 RAW_TABLES = {
     "zones": ZONES,
     "districts": DISTRICTS,
@@ -84,6 +99,8 @@ RAW_TABLES = {
     "population_monthly": POPULATION_MONTHLY,
     "policy_windows": POLICY_WINDOWS,
     "price_scenarios": PRICE_SCENARIOS,
+    "workbooks": WORKBOOKS,
+    "demand_files": DEMAND_FILES,
 }
 
 # The monthly feature panel, in output order.
@@ -107,3 +124,6 @@ PANEL = _schema(
     ("discount", DoubleType()),
     ("price", DoubleType()),
 )
+
+# The same panel for sites, which are single series outside the districts.
+SITE_PANEL = _schema(("site_id", LongType()), *[(f.name, f.dataType) for f in PANEL.fields[1:]])

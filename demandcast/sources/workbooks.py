@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -41,8 +42,25 @@ BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47
 # shifted by the phantom 1900-02-29, which is why the epoch is 1899-12-30).
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 EPOCH_1904 = dt.datetime(1904, 1, 1)
+# Serials from here on are read as numbers: in the 1904 system they lie beyond the year 9999.
+DATE_SERIALS = 2_957_004
 
 ROW_SCHEMA = "file string, row_ordinal bigint, keys array<string>, values array<string>"
+CELL_SCHEMA = (
+    "file_id bigint, row_no int, col_no int, header string, number double, moment timestamp_ntz, text string, error string"
+)
+CELL_ARROW = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "row_no": pa.int32(),
+        "col_no": pa.int32(),
+        "header": pa.string(),
+        "number": pa.float64(),
+        "moment": pa.timestamp("us"),
+        "text": pa.string(),
+        "error": pa.string(),
+    }
+)
 
 
 def _column_index(ref: str) -> int:
@@ -80,11 +98,16 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return styles
 
 
+def _runs(node) -> str:
+    """Text of a string item, plain or in formatted runs, without its phonetic guide."""
+    return "".join(t.text or "" for t in (*node.findall("m:t", NS), *node.findall("m:r/m:t", NS)))
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
     root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+    return [_runs(si) for si in root.findall("m:si", NS)]
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -119,7 +142,7 @@ def _cell_text(cell, shared: list[str], date_styles: set[int], epoch: dt.datetim
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find("m:is", NS)
-        return None if node is None else "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+        return None if node is None else _runs(node)
     value = cell.find("m:v", NS)
     if value is None or value.text is None:
         return None
@@ -211,6 +234,80 @@ def _parse_batches(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iter
             yield pd.DataFrame(out)
 
 
+def _value(cell, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> tuple[float | None, dt.datetime | None, str | None]:
+    """A cell's value as number, moment or text; the others are None, all three in an empty cell."""
+    if cell.get("t", "n") != "n":
+        return None, None, _cell_text(cell, shared, date_styles, epoch) or None
+    stored = cell.findtext("m:v", namespaces=NS)
+    if not stored:
+        return None, None, None
+    serial = float(stored)
+    if int(cell.get("s", "0")) not in date_styles or not 0 <= serial < DATE_SERIALS:
+        return serial, None, None
+    # The 1900 system counts a 29 February 1900, so days before it lie one later.
+    early = dt.timedelta(days=int(epoch == EXCEL_EPOCH and serial < 60))
+    return None, epoch + early + dt.timedelta(seconds=round(serial * 86_400)), None
+
+
+def sheet_cells(content: bytes) -> Iterator[tuple]:
+    """``row_no, col_no, header, number, moment, text`` of every non-empty cell of the first sheet.
+
+    Rows and columns count from 1 as in the sheet. Row 1 holds the headers and
+    comes along, with ``header`` as its own text. Error cells count as empty.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared, date_styles, epoch = _shared_strings(zf), _date_styles(zf), _epoch(zf)
+        headers: dict[int, str] = {}
+        row_no = 0
+        with zf.open(_first_sheet_path(zf)) as sheet:
+            for _, row in ET.iterparse(sheet):
+                if row.tag != f"{{{NS['m']}}}row":
+                    continue
+                row_no = int(row.get("r", row_no + 1))
+                col_no = 0
+                for cell in row.findall("m:c", NS):
+                    col_no = _column_index(cell.get("r")) + 1 if cell.get("r") else col_no + 1
+                    value = _value(cell, shared, date_styles, epoch)
+                    if value == (None, None, None):
+                        continue
+                    if row_no == 1:
+                        headers[col_no] = _cell_text(cell, shared, date_styles, epoch)
+                    yield row_no, col_no, headers.get(col_no), *value
+                row.clear()
+
+
+def _cell_batches(batches: Iterator[pa.RecordBatch], chunk: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The cells of each file, at most ``chunk`` at a time, and one row with ``error`` for a file that can't be read."""
+
+    def packed(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CELL_ARROW)], schema=CELL_ARROW)
+
+    rows = []
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"], batch["content"]):
+            try:
+                for cell in sheet_cells(content.as_py()):
+                    rows.append((file_id.as_py(), *cell, None))
+                    if len(rows) >= chunk:
+                        yield packed(rows)
+                        rows = []
+            except Exception as error:  # whatever is wrong with one file is reported, and the others are read
+                rows.append((file_id.as_py(), None, None, None, None, None, None, f"{type(error).__name__}: {error}"))
+    if rows:
+        yield packed(rows)
+
+
+def parse_cells(files: DataFrame) -> DataFrame:
+    """Cells of the workbooks in ``files(file_id, content)``, as ``sheet_cells`` gives them, with ``file_id`` and ``error``.
+
+    A file that can't be read has a row with its ``error``; cells read before the fault may precede it.
+    """
+    from demandcast.workers import ship_package
+
+    ship_package(files.sparkSession)
+    return files.select("file_id", "content").mapInArrow(_cell_batches, CELL_SCHEMA)
+
+
 def file_ordinals(spark: SparkSession, paths: DataFrame) -> DataFrame:
     """``file, file_ordinal``: 1-based position of each file in path order.
 

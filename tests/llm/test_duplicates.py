@@ -57,6 +57,15 @@ def test_lines_that_nearly_repeat_go(corpus):
     assert [rows[k] for k in (3, 4, 5, 6)] == [(texts[k], 0) for k in (3, 4, 5, 6)]
 
 
+def test_lines_with_one_changed_word_are_found(corpus):
+    words = np.random.default_rng(5).integers(10_000, 99_999, (80, 12)).astype(str)
+    lines = [" ".join(f"w{w.translate(str.maketrans('0123456789', 'abcdefghij'))}" for w in line) for line in words]
+    changed = [" ".join([*line.split()[:6], "other", *line.split()[7:]]) for line in lines]
+    rows = fuzzy_lines.without_repeated_lines(corpus(["\n".join(lines), "\n".join(changed)])).collect()
+    removed = {r["doc_id"]: r["lines_removed"] for r in rows}
+    assert removed[0] == 0 and removed[1] >= 0.9 * len(lines)
+
+
 def test_overlong_lines_come_back_whole(corpus, prose):
     long = prose(12_000)
     rows = fuzzy_lines.without_repeated_lines(corpus([long + "\none line of five words", "one line of five words"])).collect()

@@ -5,6 +5,9 @@ format, and moved to another number by a keyed Feistel permutation. The result p
 the same validation, equal values get equal pseudonyms in every document, and only
 the key leads back.
 
+Where numbers follow each other, every length that ends with a whole number is tried,
+the longest first. If two valid cards overlap, the digits of both are changed.
+
 Null texts stay null. A value that fails its validation is ordinary text.
 """
 
@@ -86,9 +89,13 @@ def _filled(pattern: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(source), pattern)
 
 
+def _is_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    if not _is_card(digits):
         return None
     new = characters(digits[:-1], key, "card")
     return _filled(text, new + check_digit(new))
@@ -167,6 +174,22 @@ KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
 ]
 
 
+def _endings(pattern: re.Pattern, text: str, at: int, stop: int) -> Iterator[re.Match]:
+    """The matches from ``at`` that no letter or digit follows, the longest first."""
+    while match := pattern.match(text, at, stop):
+        stop = match.end() - 1
+        if not text[match.end() : match.end() + 1].isalnum():
+            yield match
+
+
+def _overhang(text: str, start: int, stop: int, end: int, key: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """Changed digits behind the card at ``start`` to ``stop`` that may belong to another valid card begun inside it."""
+    inner = (start + m.start() for m in re.finditer(r"(?<=\D)\d", text[start:stop]))
+    last = max((m.end() for at in inner for m in _endings(CARD, text, at, end) if _is_card(re.sub(r"\D", "", m[0]))), default=stop)
+    for group in re.compile(r"\d+").finditer(text, stop, last):
+        yield group.start(), group.end(), "card", characters(group[0], key, "card")
+
+
 def replacements(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
     """``start, stop, kind, pseudonym`` of every personal value, in order and without overlaps."""
     found = []
@@ -175,10 +198,12 @@ def replacements(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
     for run in NUMBER.finditer(text):
         at = run.start()
         while at < run.end():
-            for kind, pattern, change in KINDS:
-                match = pattern.match(text, at, run.end())
-                if match and not (text[at - 1 : at].isalnum() and at) and not text[match.end() : match.end() + 1].isalnum() and (new := change(match[0], key)):
+            matches = ((kind, match, change) for kind, pattern, change in KINDS for match in _endings(pattern, text, at, run.end()))
+            for kind, match, change in matches if not (at and text[at - 1].isalnum()) else ():
+                if new := change(match[0], key):
                     found.append((at, match.end(), kind, new))
+                    if kind == "card":
+                        found += _overhang(text, at, match.end(), run.end(), key)
                     at = match.end()
                     break
             else:

@@ -73,6 +73,28 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(value):
     assert [(a[0], a[1], a[2]) for a in again] == [(0, len(first[3]), first[2])]
 
 
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("4111111111111111 12/27", ["4111111111111111"]),
+        ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+        ("7536784127813050 4845168114407329", ["7536784127813050", "4845168114407329"]),
+        ("+1 212 555 0134 4111111111111111", ["+1 212 555 0134", "4111111111111111"]),
+    ],
+)
+def test_values_followed_by_other_numbers_are_changed(text, values):
+    """The values are made up or published examples."""
+    assert [text[a:b] for a, b, *_ in pseudonyms.replacements(text, KEY)] == values
+
+
+def test_no_digits_of_overlapping_cards_stay():
+    """Both the first four and the last four groups pass the check digit; the numbers are made up."""
+    card = "4111 1111 1111 1111"
+    year = next(y for y in range(1000, 9999) if pseudonyms.check_digit(f"{y}41111111111") == "1" and pseudonyms.check_digit(f"{y}411111111111111") != "1")
+    found = pseudonyms.replacements(f"{year} {card}", KEY)
+    assert found[0][0] == 0 and found[-1][1] == len(card) + 5
+
+
 def test_permutation_is_one_to_one_and_invalid_values_stay(corpus):
     assert sorted(pseudonyms.permute(k, 997, KEY, "t") for k in range(997)) == list(range(997))
     texts = ["card 4111 1111 1111 1112, 2001-02-30, 300.1.1.1", None, "", "mail ann.b7@example.com"]

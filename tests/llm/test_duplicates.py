@@ -81,6 +81,14 @@ def test_repeated_sentences_go_and_offsets_point_to_them(corpus):
     assert texts[1][span["start"] : span["stop"]] == passage
 
 
+def test_repeated_passages_of_short_sentences_go(corpus):
+    passage = "It rained. We stayed in. Nobody came.\nThe fire went out. Then it was dark. We slept. "
+    texts = ["Before. " + passage + "After that.", "Quite another start! " + passage + "Other end.", passage, "Row on. " * 12, "Too short. "] + ["Too short. "]
+    rows = {r["doc_id"]: r for r in repeated_units.without_repeated_units(corpus(texts)).collect()}
+    assert [rows[k]["text"] for k in range(6)] == [texts[0], "Quite another start! Other end.", "", "Row on. " * 4, texts[4], texts[5]]
+    assert [tuple(span) for span in rows[1]["removed"]] == [(21, 21 + len(passage))]
+
+
 def test_longest_matches_equal_brute_force():
     texts = [b"abracadabra", b"", b"cadabrab", b"bbbbbb", b"a"]
     best, at = repeated_spans.longest_matches(texts), 0

@@ -2,8 +2,9 @@
 
 Each page scores its containers by the text they hold outside links. The pages of a
 host vote for the tag-and-class path of their best container, and every page is then
-extracted from the winning path, or from its own best container where it has no such
-path. Menus, footers, sidebars, notices, adverts, forms and reader comments inside the
+extracted from all containers on the winning path, or on that of its own best container
+where it has no such path. A container inside an article or main element stands for that
+whole element, so headlines and introductions beside it are kept. Menus, footers, sidebars, notices, adverts, forms and reader comments inside the
 container are left out.
 
 Null, empty and text-free pages give an empty text. Unclosed and truncated markup is
@@ -32,6 +33,7 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.I)
+WHOLE = ("article", "main")
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -49,8 +51,15 @@ PART = 0.6
 class Container:
     """An element that may hold the article, with the pieces of text below it."""
 
-    def __init__(self, path: str, above: Container | None):
-        self.path, self.above, self.score, self.start, self.stop = path, above, 0.0, 0, None
+    def __init__(self, path: str, above: Container | None, tag: str = ""):
+        self.path, self.above, self.tag, self.score, self.start, self.stop = path, above, tag, 0.0, 0, None
+
+    def whole(self) -> Container:
+        """The nearest article around it or, without one, the nearest main element; else itself."""
+        around = [self]
+        while around[-1].above:
+            around.append(around[-1].above)
+        return next((c for tag in WHOLE for c in around if c.tag == tag), self)
 
 
 def read(page: str) -> tuple[list[str], list[Container]]:
@@ -85,13 +94,13 @@ def read(page: str) -> tuple[list[str], list[Container]]:
         if tag in EMPTY or match["rest"].endswith("/") and tag not in CONTAINERS:
             continue
         names = {a.lower(): b or c or d for a, b, c, d in NAMES.findall(match["rest"])} if match["rest"] else {}
-        outside = not any(name == "article" for name, *_ in opened)
+        outside = not any(name in WHOLE for name, *_ in opened)
         out = tag in LEFT_OUT or tag == "header" and outside or tag not in ("html", "body", "main", "article") and any(OTHER.search(name) for name in names.values())
         out = out or bool(match["rest"]) and bool(HIDDEN.search(re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", lambda m: m[0] if "none" in m[0] else "", match["rest"])))
         container = None
         if tag in CONTAINERS and not out and not left_out:
             kinds = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).lower().split()))
-            container = inside = Container(f"{inside.path}/{tag}.{kinds}", inside)
+            container = inside = Container(f"{inside.path}/{tag}.{kinds}", inside, tag)
             container.start = len(pieces)
             found.append(container)
         opened.append((tag, container, int(out), int(tag == "a")))
@@ -107,6 +116,16 @@ def read(page: str) -> tuple[list[str], list[Container]]:
     return pieces, found
 
 
+def article(pieces: list[str], found: list[Container], path: str | None) -> str:
+    """The text of all containers on ``path``, or else on the best container's path, in page order."""
+    chosen = [c for c in found if c.path == path and c.score > 0]
+    if not chosen:
+        best = max(found, key=lambda c: c.score)
+        chosen = [c for c in found if c.path == best.path and c.score > 0] or [best]
+    wholes = dict.fromkeys(c.whole() for c in chosen)
+    return " ".join(" ".join("".join(pieces[c.start : c.stop]).split()) for c in wholes)
+
+
 def best_containers(pages: DataFrame) -> DataFrame:
     """``host, path, score`` of the best container of every page that has text."""
 
@@ -130,8 +149,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(block.column("html").to_pylist(), block.column("path").to_pylist()):
                 pieces, found = read(page or "")
-                best = max([c for c in found if c.path == path and c.score > 0] or found, key=lambda c: c.score)
-                texts.append(" ".join("".join(pieces[best.start : best.stop]).split()))
+                texts.append(article(pieces, found, path))
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

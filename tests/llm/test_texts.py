@@ -62,6 +62,16 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert rows == {**{k: f"Title {k} A long paragraph & more text here next" for k in range(3)}, 3: "", 4: ""}
 
 
+def test_main_text_keeps_the_whole_article(spark):
+    body, intro = "body text " * 100, "intro text " * 20
+    nested = f"<body><main><p>Top</p><article><h1>Title</h1><p>{intro}</p><div class='body'>{body}</div></article></main></body>"
+    sections = f"<body><div class='part'>{body}</div><div class='ads'>Buy</div><div class='part'>{intro}</div><div class='part'><a>Link</a></div></body>"
+    headed = f"<body><header>Site</header><main><header><h1>Title</h1></header><div>{body}</div></main></body>"
+    pages = [(1, "http://a.example", nested), (2, "http://b.example", sections), (3, "http://c.example", headed)]
+    rows = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows == {1: f"Title {intro}{body}".strip(), 2: f"{body}{intro}".strip(), 3: f"Title {body}".strip()}
+
+
 @pytest.mark.parametrize("value", ["4111 1111 1111 1111", "192.168.10.7", "2001-02-28", "28.2.2001", "+1 (212) 555-0134", "123-45-6789", "DE89370400440532013000"])
 def test_pseudonyms_keep_the_format_and_link_equal_values(value):
     """The values are made up or published examples."""

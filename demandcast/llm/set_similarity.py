@@ -19,6 +19,7 @@ set are linked. A component is named by its smallest ``doc_id``, which is null o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +59,15 @@ def most_different(a: int, b: int, percent: int) -> int:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
+@cache
+def borders(parts: int) -> np.ndarray:
+    """Where the range of hashes is cut into equal parts."""
+    return np.array([k * WHOLE // parts for k in range(1, parts)], np.uint64)
+
+
 def part_keys(found: np.ndarray, parts: int, tag: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each part's content and place, and the number of its elements."""
-    borders = np.array([k * WHOLE // parts for k in range(1, parts)], np.uint64)
-    at = np.concatenate([[0], np.searchsorted(found, borders), [len(found)]])
+    at = np.concatenate([[0], np.searchsorted(found, borders(parts)), [len(found)]])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(bytesops.mix(found), dtype=np.uint64)])
     place = bytesops.mix(np.arange(parts, dtype=np.uint64) + np.uint64(tag << 32))
     return bytesops.mix((sums[at[1:]] - sums[at[:-1]]) ^ place), np.diff(at)
@@ -86,8 +92,8 @@ def tile_keys(found: np.ndarray, edges: list[int], percent: int) -> np.ndarray:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """About one bit for each element; an element flips its bit."""
-    width = 1 << max(len(found) - 1, 63).bit_length()
+    """Four to eight bits for each element; an element flips one bit."""
+    width = 8 << max(len(found) - 1, 15).bit_length() >> 1
     flips = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
 
@@ -105,24 +111,24 @@ def class_of(found: np.ndarray) -> int:
 
 
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, keys, bits`` of every row; the last three are null without n-grams."""
+    """``row, doc_id, n_shingles, class, keys`` of every row; the last two are null without n-grams."""
     edges = band_edges(percent)
 
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bytesops.blocks(batches):
-            sizes, classes, keys, bits = [], [], [], []
+            sizes, classes, keys = [], [], []
             for found in shingle_sets(block.column("text"), size):
                 sizes.append(len(found))
                 some = len(found) > 0
                 classes.append(class_of(found) if some else None)
                 keys.append(tile_keys(found, edges, percent).view(np.int64) if some else None)
-                bits.append(bitmap(found) if some else None)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                ["doc_id", "n_shingles", "class", "keys", "bits"],
+                [block.column("row"), block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["row", "doc_id", "n_shingles", "class", "keys"],
             )
 
-    return in_tasks(docs.select(F.col("doc_id").cast("long"), "text"), profiled, "doc_id long, n_shingles long, class long, keys array<long>, bits binary")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    return in_tasks(rows, profiled, "row long, doc_id long, n_shingles long, class long, keys array<long>")
 
 
 def tile_search(percent: int, skip: int, take: int) -> Callable[[pa.Table], pa.Table]:
@@ -175,23 +181,27 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = sets.select("class", "set").join(ends, "class", "left_semi")
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("class").alias(end), F.col("set").alias(f"set_{end}")), end)
     return in_tasks(pairs.select("a", "b", "set_a", "set_b"), linked, "a long, b long")
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``class, set`` for ``wanted(class, doc)``, each read from the text of one of its documents."""
+    """``class, n_shingles, bits, set`` for ``wanted(class, doc)``, each read from the text of one of its documents."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bytesops.blocks(batches):
             found = shingle_sets(block.column("text"), size)
             # Another document of the same id may have another text.
             right = pa.array([len(x) > 0 and class_of(x) == name for x, name in zip(found, block.column("class").to_pylist())], pa.bool_())
-            yield pa.RecordBatch.from_arrays([block.column("class"), pa.array([x.tobytes() for x in found], pa.binary())], ["class", "set"]).filter(right)
+            columns = [pa.array(map(len, found), pa.int64()), pa.array(map(bitmap, found), pa.binary()), pa.array([x.tobytes() for x in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([block.column("class"), *columns], ["class", "n_shingles", "bits", "set"]).filter(right)
 
-    rows = docs.select(_doc(), "text").join(wanted, "doc").select("class", "text")
-    return in_tasks(rows, hashed, "class long, set binary")
+    # Dealt by document already, equal rows meet without another shuffle.
+    rows = docs.select(_doc(), "text").join(wanted, "doc").select("doc", "class", "text").distinct()
+    return in_tasks(rows, hashed, "class long, n_shingles long, bits binary, set binary")
 
 
 def _doc() -> F.Column:
@@ -199,18 +209,18 @@ def _doc() -> F.Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")).alias("doc")
 
 
-def tile_members(rows: DataFrame) -> DataFrame:
-    """``tile, class, n_shingles, bits, low, weight`` for the members of all tiles of two classes or more.
+def tile_members(rows: DataFrame, folder: str) -> DataFrame:
+    """``tile, class, low, weight`` for the members of all tiles of two classes or more.
 
     Of tiles with the same members one is kept, and their number is its ``weight``. ``low`` is the lowest member.
     """
     members = rows.select("class", F.explode("keys").alias("tile"))
     tiles = members.groupBy("tile").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"))
     tiles = tiles.where("low < high").groupBy("low", "high", "n", "all").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
-    return members.join(tiles.select("tile", "low", "weight"), "tile")
+    return members.join(staged(tiles.select("tile", "low", "weight"), folder, "tiles"), "tile")
 
 
-def crowded(members: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
+def crowded(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Members of the tiles that hold more than one of ``groups``, with their bitmaps, by blocks of ``TILE`` members."""
     members = members.select("tile", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     members = members.select("tile", "class", F.coalesce("component", "class").alias("origin"))
@@ -219,7 +229,7 @@ def crowded(members: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame
     members = members.withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     block = [F.least("chunk", "other").alias("block_a"), F.greatest("chunk", "other").alias("block_b")]
-    return members.select("tile", *block, "class", "origin", "chunk").join(rows.select("class", "n_shingles", "bits"), "class")
+    return members.select("tile", *block, "class", "origin", "chunk").join(sets.select("class", "n_shingles", "bits"), "class")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -230,20 +240,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     folder = new_folder(docs.sparkSession)
     every = staged(profiles(docs, size, percent), folder, "profiles")
-    some = every.where("class is not null").withColumn("doc", _doc())
-    first = some.groupBy("class").agg(F.min("doc").alias("doc"), F.min("doc_id").alias("first_id"))
-    rows = some.join(first.select("class", "doc"), ["class", "doc"], "left_semi").dropDuplicates(["class", "doc"])
-    members = staged(tile_members(rows), folder, "members")
-    wanted = members.select("class").distinct()
-    rows = staged(rows.select("class", "doc", "n_shingles", "bits").join(wanted, "class", "left_semi"), folder, "rows")
-    sets = staged(sets_of(docs, rows.select("class", "doc"), size).dropDuplicates(["class"]), folder, "sets")
+    some = every.where("class is not null")
+    first = staged(some.groupBy("class").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")), folder, "classes")
+    rows = some.join(first.select("row"), "row", "left_semi")
+    members = staged(tile_members(rows, folder), folder, "members")
+    wanted = staged(rows.select("class", _doc()).join(members.select("class").distinct(), "class", "left_semi"), folder, "wanted")
+    sets = staged(sets_of(docs, wanted, size), folder, "sets")
 
     lowest = members.where("class <> low").groupBy("class", "low").agg(F.sum("weight").alias("weight"))
     lowest = lowest.groupBy("class").agg(F.max(F.struct("weight", "low")).alias("best"))
     links = staged(confirmed(lowest.select(F.col("best.low").alias("a"), F.col("class").alias("b")), sets, percent), folder, "links-lowest")
     groups = components(links, f"{folder}/lowest")
 
-    crowds = staged(crowded(members, groups, rows), folder, "crowds")
+    crowds = staged(crowded(members, groups, sets), folder, "crowds")
     skip, take = 0, FIRST_PARTNERS
     while True:
         now = crowds.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -252,9 +261,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         if not new.isEmpty():
             links = links.unionByName(new)
             groups = components(links, f"{folder}/{skip}")
-        if pairs.where("a = b").isEmpty():
+        waiting = pairs.where("a = b").select(F.col("a").alias("class"))
+        if waiting.isEmpty():
             break
+        tiles = crowds.join(waiting, "class", "left_semi").select("tile").distinct()
         skip, take = skip + take, 2 * take
+        crowds = staged(crowds.join(tiles, "tile", "left_semi"), folder, f"crowds-{skip}")
 
     named = first.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -46,9 +46,26 @@ def relief_calendar(
     return joined.select("zone_id", "month", "window_id", F.coalesce("discount", F.lit(0.0)).alias("discount"))
 
 
+def without_overlaps(covered: DataFrame) -> DataFrame:
+    """``covered``, failing when read if two windows hold in one zone and month.
+
+    A window for every zone overlaps with any other window of its months.
+    """
+    months = covered.groupBy("month").agg(
+        F.count(F.lit(1)).alias("windows"), F.count_distinct("zone_id").alias("zones"), F.max(F.col("zone_id").isNull()).alias("everywhere")
+    )
+    overlap = F.col("windows") > F.when(F.col("everywhere"), F.lit(1)).otherwise(F.col("zones"))
+    message = F.concat(F.lit("relief windows overlap in "), F.date_format("month", "yyyy-MM"))
+    checked = F.when(overlap, F.raise_error(message).cast("double")).otherwise(F.col("discount"))
+    return covered.join(months, "month").select("window_id", "zone_id", "month", checked.alias("discount"))
+
+
 def with_relief(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add ``window_id`` and ``discount`` of the window covering each row's ``zone_id`` and ``month``, else nulls."""
-    covered = window_months(windows)
+    """Add ``window_id`` and ``discount`` of the window covering each row's ``zone_id`` and ``month``, else nulls.
+
+    Overlapping windows would give a month two discounts, so they stop the job.
+    """
+    covered = without_overlaps(window_months(windows))
     zonal = covered.filter(F.col("zone_id").isNotNull()).select(
         "zone_id", "month", F.col("window_id").alias("z_window"), F.col("discount").alias("z_discount")
     )

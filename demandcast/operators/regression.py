@@ -119,10 +119,26 @@ def ols_fit(
     ``inv_<x>`` (diagonal of the inverse covariance matrix), ``sse``,
     ``var_y`` and ``condition_number``. Statistics are NULL unless 'ok'.
     """
+    return solved(ols_moments(df, y, xs, keys), xs, keys, len(xs) + 1 if min_rows is None else min_rows)
+
+
+def within_moments(moments: DataFrame, xs: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Pool the moments of several series into one fit per ``keys`` with a separate intercept for each series.
+
+    Deviations from a series' own means carry no intercept, so their moments just add up. Adds ``n_series``.
+    """
+    n = F.col("n")
+    centred = ["var_y", *[f"cov_{i}_{j}" for i, j in _pairs(len(xs))], *[f"cov_{i}_y" for i in range(len(xs))]]
+    pooled = [(F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in centred]
+    zero = [F.lit(0.0).alias(c) for c in ["mean_y", *[f"mean_{i}" for i in range(len(xs))]]]
+    sums = moments.groupBy(*keys).agg(F.sum(n).alias("n"), F.count(F.lit(1)).alias("n_series"), *pooled)
+    return sums.select("*", *zero)
+
+
+def solved(moments: DataFrame, xs: Sequence[str], keys: Sequence[str], threshold: int) -> DataFrame:
+    """The fits of ``ols_fit`` from the moments of ``ols_moments``."""
     k = len(xs)
-    threshold = k + 1 if min_rows is None else min_rows
-    ship_package(df.sparkSession)
-    moments = ols_moments(df, y, xs, keys)
+    ship_package(moments.sparkSession)
     key_fields = [f for f in moments.schema.fields if f.name in keys]
     out_schema = StructType(
         key_fields

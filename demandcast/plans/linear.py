@@ -12,7 +12,7 @@ from demandcast.operators.metrics import regression_metrics
 from demandcast.operators.metrics import residual_histogram as histogram_op
 from demandcast.operators.panel import LABEL, MODEL_FEATURES
 from demandcast.operators.regression import linear_prediction, ols_fit
-from demandcast.operators.reports import latest_row
+from demandcast.operators.reports import canonical_class, latest_row
 from demandcast.operators.scaling import fit_scaler, scaler_long, standardize
 from demandcast.plans.common import feature_panel, modelling_panel
 from demandcast.sources.store import new_version
@@ -124,6 +124,13 @@ def price_elasticity_by_district(spark: SparkSession, data_dir: str) -> DataFram
     return elasticities(spark, data_dir)
 
 
+def pooled_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price elasticity of the whole utility and of each service class, from all their districts' months."""
+    districts = read_table(spark, data_dir, "districts")
+    segments = districts.select("district_id", F.explode(F.array(F.lit("all"), canonical_class(F.col("service_class")))).alias("segment"))
+    return el.pooled_elasticity(feature_panel(spark, data_dir), segments)
+
+
 def ols_diagnostics_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of each district's elasticity regression."""
     return el.ols_diagnostics(feature_panel(spark, data_dir))

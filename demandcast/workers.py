@@ -25,12 +25,18 @@ def _package_files():
                 yield os.path.join(folder, name)
 
 
+MODEL_CODE = ("functions", "operators", "plans", "sources")
+
+
 def package_digest() -> str:
-    """Hash of the package's source files, so stored results follow code changes."""
+    """Hash of the source files behind panels and models, so stored results follow changes of their code."""
     digest = hashlib.sha1()
     for path in sorted(_package_files()):
+        name = os.path.relpath(path, _PACKAGE_DIR)
+        if name.split(os.sep)[0] not in MODEL_CODE:
+            continue
         with open(path, "rb") as fh:
-            digest.update(os.path.relpath(path, _PACKAGE_DIR).encode())
+            digest.update(name.encode())
             digest.update(fh.read())
     return digest.hexdigest()[:12]
 

@@ -19,6 +19,7 @@ from demandcast.sources.store import new_version
 from demandcast.sources.tables import read_table
 
 MIN_TRAIN_ROWS = 8
+PREDICTION_LOG = "prediction_log/linear"
 COEF_COLUMNS = ["intercept", *[f"b_{x}" for x in MODEL_FEATURES]]
 
 
@@ -55,7 +56,7 @@ def linear_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, predicted and residual demand of every month; stored for later comparison."""
     log = linear_prediction_log(modelling_panel(spark, data_dir))
-    path = new_version(spark, "prediction_log/linear", data_dir)
+    path = new_version(spark, PREDICTION_LOG, data_dir)
     log.write.mode("overwrite").parquet(path)
     return spark.read.schema(log.schema).parquet(path)
 

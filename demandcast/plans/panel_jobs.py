@@ -20,7 +20,7 @@ from demandcast.plans.ingest import write_usage_quarantine
 from demandcast.sources.csv_io import read_csv, write_csv
 from demandcast.sources.population import decoded_population
 from demandcast.sources.schemas import PANEL
-from demandcast.sources.store import new_version
+from demandcast.sources.store import new_version, table_path
 from demandcast.sources.tables import read_table
 from demandcast.sources.usage import parse_usage, valid_usage
 
@@ -200,7 +200,7 @@ def demand_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the panel as headed CSV, date first, and return it read back with its schema."""
-    path = new_version(spark, "feature_panel_csv", data_dir)
+    """Write the panel as headed CSV in place of the last export, and return it read back with its schema."""
+    path = table_path(spark, "feature_panel_csv", data_dir)
     write_csv(feature_panel(spark, data_dir), path)
     return read_csv(spark, path, PANEL)

@@ -126,6 +126,13 @@ def reuse_or_build(spark: SparkSession, name: str, data_dir: str, fingerprint: s
     return spark.read.parquet(path)
 
 
+def newest_version(spark: SparkSession, name: str, data_dir: str) -> str | None:
+    """Folder of the last completely written version of a stored table, None before the first."""
+    root = table_path(spark, name, data_dir)
+    done = (f"{root}/{run}" for run in reversed(list_children(spark, root)) if run.startswith("run="))
+    return next((path for path in done if committed(spark, path)), None)
+
+
 def new_version(spark: SparkSession, name: str, data_dir: str) -> str:
     """A folder for one more version of a stored table; names sort by time.
 

@@ -28,7 +28,7 @@ PAIRS = 1 << 16
 WIDTH = 2 * PAIRS + 16
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
-FIT_ROWS = 8000
+COUNT_ROWS, FIT_ROWS = 50_000, 8000
 STEEPNESS = 6.0
 
 
@@ -107,18 +107,20 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
+def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, count_rows: int = COUNT_ROWS) -> tuple[np.ndarray, np.ndarray]:
     """Learn from ``labels(doc_id, label)``; returns the n-gram scales and the weights.
 
-    The log-count ratios come from all labelled documents. The hinge-loss model is
-    fitted on at most ``fit_rows`` of them, chosen by a hash of their ids. With fewer
-    than two classes every document gets the score of the only class.
+    The log-count ratios come from at most ``count_rows`` labelled documents and the
+    hinge-loss model from at most ``fit_rows`` of them, chosen by a hash of their ids. So the
+    labels in use fit into every task, and no text is moved. With fewer than two classes
+    every document gets the score of the only class.
     """
     labels = labels.where("label is not null and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     labels = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
     order = F.xxhash64("doc_id")
     last = labels.select(order.alias("h")).orderBy("h").limit(fit_rows).agg(F.max("h")).first()[0]
-    rows = docs.select("doc_id", "text").join(labels.withColumn("sampled", order <= F.lit(last if last is not None else 0)), "doc_id")
+    labels = labels.orderBy(order).limit(count_rows).withColumn("sampled", order <= F.lit(last if last is not None else 0))
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     found = staged(
         in_tasks(rows.select("text", "label", "sampled"), _training_rows, "feature long, bad long, good long, label long, found binary"),
         new_folder(docs.sparkSession),
@@ -178,4 +180,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality model accepts, with their columns unchanged."""
-    return score(docs, fitted(spark, docs, data_dir), "_quality").where("_quality >= 0.5").drop("_quality")
+    name = "quality" + "_" * max(map(len, docs.columns))
+    return score(docs, fitted(spark, docs, data_dir), name).where(F.col(name) >= 0.5).drop(name)

@@ -110,7 +110,7 @@ class WordIds:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = set().union(*parts).difference(self.known)
-        ends = {word: stem for word in new if (stem := word.rstrip(TRAILING)) != word and stem.isalpha()}
+        ends = {word: stem for word in new if (stem := word.rstrip(TRAILING)) != word and stem.isalpha() and _latin(stem)}
         self._learn(new.difference(ends) | set(ends.values()) | {word[len(stem) :] for word, stem in ends.items()})
         known = self.known
         for word, stem in ends.items():

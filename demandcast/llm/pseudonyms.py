@@ -8,6 +8,8 @@ the key leads back.
 Where numbers follow each other, every length that ends with a whole number is tried,
 the longest first. If two valid cards overlap, the digits of both are changed.
 
+Digits of other scripts count as the same values and keep their script.
+
 Null texts stay null. A value that fails its validation is ordinary text.
 """
 
@@ -18,7 +20,9 @@ import hashlib
 import math
 import re
 import secrets
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +61,32 @@ def _noise(key: bytes, tweak: str, turn: int, half: int) -> int:
     return int.from_bytes(hashlib.blake2b(f"{tweak}/{turn}/{half}".encode(), key=key).digest())
 
 
+@cache
+def kind_of(c: str) -> str:
+    """The characters that may take the place of ``c``: the digits of its script, or near letters of its case."""
+    if c.isdecimal():
+        return _digits(ord(c) - unicodedata.decimal(c))
+    first = ord(c) // 32 * 32
+    return "".join(d for d in map(chr, range(first, first + 32)) if d.isalpha() and d.islower() == c.islower()) if c.isalpha() else ""
+
+
+def _digits(zero: int) -> str:
+    return "".join(map(chr, range(zero, zero + 10)))
+
+
+def in_ascii(text: str) -> str:
+    """The text with the digits of all scripts as 0 to 9."""
+    return text if text.isascii() else "".join(str(unicodedata.decimal(c)) if c.isdecimal() else c for c in text)
+
+
+def in_script(text: str, like: str) -> str:
+    """The text with its digits in the script of the first digit of ``like``."""
+    return text if like.isascii() else text.translate(str.maketrans(_digits(ord("0")), kind_of(next(c for c in like if c.isdecimal()))))
+
+
 def characters(text: str, key: bytes, tweak: str) -> str:
-    """Permute the digits and ASCII letters of a text, each within its kind; other characters stay."""
-    kinds = [next((k for k in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in k), "") for c in text]
+    """Permute the digits and letters of a text, each within its kind; other characters stay."""
+    kinds = [kind_of(c) for c in text]
     number, size = 0, 1
     for c, kind in zip(text, kinds):
         if kind:
@@ -185,7 +212,7 @@ def _endings(pattern: re.Pattern, text: str, at: int, stop: int) -> Iterator[re.
 def _overhang(text: str, start: int, stop: int, end: int, key: bytes) -> Iterator[tuple[int, int, str, str]]:
     """Changed digits behind the card at ``start`` to ``stop`` that may belong to another valid card begun inside it."""
     inner = (start + m.start() for m in re.finditer(r"(?<=\D)\d", text[start:stop]))
-    last = max((m.end() for at in inner for m in _endings(CARD, text, at, end) if _is_card(re.sub(r"\D", "", m[0]))), default=stop)
+    last = max((m.end() for at in inner for m in _endings(CARD, text, at, end) if _is_card(re.sub(r"\D", "", in_ascii(m[0])))), default=stop)
     for group in re.compile(r"\d+").finditer(text, stop, last):
         yield group.start(), group.end(), "card", characters(group[0], key, "card")
 
@@ -200,8 +227,8 @@ def replacements(text: str, key: bytes) -> list[tuple[int, int, str, str]]:
         while at < run.end():
             matches = ((kind, match, change) for kind, pattern, change in KINDS for match in _endings(pattern, text, at, run.end()))
             for kind, match, change in matches if not (at and text[at - 1].isalnum()) else ():
-                if new := change(match[0], key):
-                    found.append((at, match.end(), kind, new))
+                if new := change(in_ascii(match[0]), key):
+                    found.append((at, match.end(), kind, in_script(new, match[0])))
                     if kind == "card":
                         found += _overhang(text, at, match.end(), run.end(), key)
                     at = match.end()

@@ -13,8 +13,10 @@ read as far as it goes. Pages without a readable host vote together.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,6 +39,7 @@ WHOLE = ("article", "main")
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+BLOCKS = {"aside", "center", "details", "div", "dl", "fieldset", "figure", "footer", "header", "ol", "section", "table", "ul"}
 LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 #: Words in class, id or role names that mark what isn't article text.
 OTHER = re.compile(
@@ -45,7 +48,13 @@ OTHER = re.compile(
     r"comments?|disqus|replies|respond|pagination|pager|skip|search)(?:$|[\s_-])",
     re.I,
 )
-PART = 0.6
+#: Names that tell how a page is laid out around its article, not what the element is.
+LAYOUT = re.compile(r"(?:^|[_-])(?:no|without|with|has)[_-]", re.I)
+#: Readers' comments are left out even where they are marked up as articles.
+COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
+LISTS = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"})}
+LISTS |= dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})) | dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"}))
+PART, SALTS = 0.6, 64
 
 
 class Container:
@@ -62,12 +71,40 @@ class Container:
         return next((c for tag in WHOLE for c in around if c.tag == tag), self)
 
 
-def read(page: str) -> tuple[list[str], list[Container]]:
-    """Pieces of visible text in page order, and the containers with the range of pieces each holds."""
+def is_other(tag: str, names: dict[str, str]) -> bool:
+    """Whether class, id or role mark an element as something else than the article.
+
+    Only blocks are judged by parts of names; a paragraph or the like must be named so as a whole.
+    """
+    if tag in INLINE or tag in ("html", "body", *WHOLE):
+        return False
+    every = (name for value in names.values() for name in value.split() if not LAYOUT.search(name))
+    return any((found := OTHER.search(name)) and (tag in BLOCKS or found[0] == name) for name in every)
+
+
+def implied_end(tag: str, opened: list[tuple]) -> int:
+    """How many open elements end where ``tag`` begins: an open paragraph, item, row or cell."""
+    closed, borders = LISTS.get(tag, ({"p"}, None))
+    for depth, (name, *_) in enumerate(reversed(opened), 1):
+        if name in closed:
+            return depth
+        if name in borders if borders else name not in INLINE:
+            break
+    return 0
+
+
+def read(page: str, kept: frozenset[int] = frozenset()) -> tuple[list[str], list[Container]]:
+    """Pieces of visible text in page order, and the containers with the range of pieces each holds.
+
+    An element named like a sidebar that turns out to hold an article or main element is ``kept``,
+    by its position, in a second reading.
+    """
     pieces: list[str] = []
     root = Container("", None)
     found, inside, opened = [root], root, []
+    counts: Counter[str] = Counter()
     left_out = links = at = 0
+    outermost, wrong = None, set()
     for match in MARKUP.finditer(page):
         if match.start() > at and not left_out:
             text = page[at : match.start()]
@@ -80,35 +117,49 @@ def read(page: str) -> tuple[list[str], list[Container]]:
             continue
         if tag not in INLINE and not left_out:
             pieces.append(" ")
+        ends = 0
+        if match["end"]:
+            ends = next(depth for depth, other in enumerate(reversed(opened), 1) if other[0] == tag) if counts[tag] else 0
+        elif tag in LISTS or counts["p"] and tag not in INLINE:
+            ends = implied_end(tag, opened)
+        for _ in range(ends):
+            name, container, out, link = opened.pop()
+            counts[name] -= 1
+            left_out, links = left_out - out, links - link
+            if container:
+                container.stop = len(pieces)
+                inside = container.above
         if match["end"]:
-            if any(tag == other[0] for other in opened):
-                while True:
-                    name, container, out, link = opened.pop()
-                    left_out, links = left_out - out, links - link
-                    if container:
-                        container.stop = len(pieces)
-                        inside = container.above
-                    if name == tag:
-                        break
             continue
         if tag in EMPTY or match["rest"].endswith("/") and tag not in CONTAINERS:
             continue
         names = {a.lower(): b or c or d for a, b, c, d in NAMES.findall(match["rest"])} if match["rest"] else {}
-        outside = not any(name in WHOLE for name, *_ in opened)
-        out = tag in LEFT_OUT or tag == "header" and outside or tag not in ("html", "body", "main", "article") and any(OTHER.search(name) for name in names.values())
+        outside = not any(counts[name] for name in WHOLE)
+        out = tag in LEFT_OUT or tag == "header" and outside
         out = out or bool(match["rest"]) and bool(HIDDEN.search(re.sub(r"=\s*(\"[^\"]*\"|'[^']*')", lambda m: m[0] if "none" in m[0] else "", match["rest"])))
+        if tag in WHOLE and left_out and outermost is not None:
+            wrong.add(outermost)
+        if not out and match.start() not in kept and is_other(tag, names):
+            out = True
+            if not left_out:
+                outermost = None if any(map(COMMENTS.search, names.values())) else match.start()
+        elif out and not left_out:
+            outermost = None
         container = None
         if tag in CONTAINERS and not out and not left_out:
             kinds = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).lower().split()))
-            container = inside = Container(f"{inside.path}/{tag}.{kinds}", inside, tag)
+            container = inside = Container(hashlib.blake2b(f"{inside.path}/{tag}.{kinds}".encode(), digest_size=12).hexdigest(), inside, tag)
             container.start = len(pieces)
             found.append(container)
         opened.append((tag, container, int(out), int(tag == "a")))
+        counts[tag] += 1
         left_out, links = left_out + out, links + (tag == "a")
     if at < len(page) and not left_out:
         text = html.unescape(page[at:])
         pieces.append(text)
         inside.score += 0 if links else len(text)
+    if wrong:
+        return read(page, kept | wrong)
     for container in reversed(found):
         container.stop = len(pieces) if container.stop is None else container.stop
         if container.above:
@@ -153,7 +204,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([block.column("page_id"), block.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return in_tasks(pages.join(winners, "host", "left").select("page_id", "url", "html", "path"), extracted, f"page_id {kind}, url string, text string")
+    # A large host is dealt to several tasks.
+    pages = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
+    winners = winners.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return in_tasks(pages.join(winners, ["host", "salt"], "left").select("page_id", "url", "html", "path"), extracted, f"page_id {kind}, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

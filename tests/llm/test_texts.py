@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 import struct
 
 import numpy as np
@@ -105,6 +106,13 @@ def test_no_digits_of_overlapping_cards_stay():
     assert found[0][0] == 0 and found[-1][1] == len(card) + 5
 
 
+@pytest.mark.parametrize("text", ["+٩٦٦ ٥٠ ١٢٣ ٤٥٦٧", "४१११ ११११ ११११ ११११", "иван.7@example.com", "٢٠٠١-٠٢-٢٨"])
+def test_every_reported_value_changes_within_its_script(text):
+    """The values are made up or published examples in other digits."""
+    ((start, stop, _, new),) = pseudonyms.replacements(text, KEY)
+    assert new != text[start:stop] and [pseudonyms.kind_of(c) for c in new] == [pseudonyms.kind_of(c) for c in text[start:stop]]
+
+
 def test_permutation_is_one_to_one_and_invalid_values_stay(corpus):
     assert sorted(pseudonyms.permute(k, 997, KEY, "t") for k in range(997)) == list(range(997))
     texts = ["card 4111 1111 1111 1112, 2001-02-30, 300.1.1.1", None, "", "mail ann.b7@example.com"]
@@ -120,6 +128,17 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(path, axis=0)).sum(1) == 1).all()
 
 
+def test_word_ids_equal_the_tokenizer_on_many_scripts():
+    from tokenizers import Tokenizer
+
+    source, tokenizer = random.Random(5), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    letters = "aBzéßİıŞΣςσДйשنक्षत한日本ﬁ０1٣²½'’.,!?-–…()  \n\t\u00a0\u0301😀"
+    texts = ["İZMİRLİ.", "TATİLİ,", *("".join(source.choices(letters, k=source.randint(1, 12))) for _ in range(20_000))]
+    ids = packing.WordIds(packing.vocabulary_file()).encode(texts)
+    for text, own, code in zip(texts, ids, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert own == struct.pack(f"<{len(code.ids)}I", *code.ids), text
+
+
 def test_packed_ids_round_trip(corpus, prose):
     from tokenizers import Tokenizer
 

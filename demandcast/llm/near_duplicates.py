@@ -1,18 +1,16 @@
 """Near-duplicate documents by MinHash signatures sorted as an LSH forest.
 
-Every document gets several short MinHash signatures, one for each tree. Sorting a
-tree's signatures puts documents beside those with which they share the longest
-prefix. Neighbours are candidates: where few documents are alike, a short common
-prefix suffices, and in crowded regions the order itself asks for a deeper one.
-Candidates are confirmed on the full shingle sets of both texts.
+Every document gets several short MinHash signatures, one for each tree. In the order of
+a tree's signatures, documents that share a prefix stand together; they are candidates. Two
+common values suffice in most regions. Where more than ``CROWD`` documents share them, the region
+is cut by the next value, and so on, so the depth follows the crowd.
 
-Documents with equal shingle sets are one class from the start, so copies never meet
-pairwise. After linking, the order is searched again, farther and only across
-components, until no link is new; so a crowd of near copies doesn't hide a link.
+All members of a region are compared, whatever stands between them in the order: first by
+bitmaps of their shingles, which rule out pairs only for certain, then on the full shingle
+sets. Documents with equal sets are one class from the start, so copies never meet pairwise.
 
 Null, empty or blank texts have no shingles and are linked with nothing. Texts of
-fewer words than a shingle count as one shingle. Rows with the same id count as one
-document; a row without id is in no component.
+fewer words than a shingle count as one shingle. A row without id is in no component.
 """
 
 from __future__ import annotations
@@ -25,27 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import bytesops
-from demandcast.llm.components import components
+from demandcast.llm.set_similarity import class_of, linked_by_tiles, shingle_sets
 from demandcast.llm.staging import in_tasks, new_folder, staged
 
 TREES, DEPTH = 12, 5
 LEAST_DEPTH = 2
-REACH, FAR_REACH = 3, 24
-SLACK = 0.2
+CROWD = 1000
 SEEDS = bytesops.mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(bytesops.BASE))
 FACTORS = bytesops.mix(SEEDS) | np.uint64(1)
-NOT_SPACE = np.ones(256, bool)
-NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
-SIGNATURE = "doc_id long, n_shingles long, digest binary, trees array<binary>, sketch binary"
-
-
-def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
-    data, offsets = bytesops.flat(column)
-    data = bytesops.LOWER[data]
-    starts, ends, firsts = bytesops.words(data, offsets, NOT_SPACE)
-    hashes, offsets = bytesops.shingles(bytesops.span_hash(bytesops.rolling(data), starts, ends), firsts, size)
-    return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+SIGNATURE = "row long, doc_id long, n_shingles long, class long, prefixes array<long>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -57,132 +43,53 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return bytesops.mix(low)
 
 
+def prefixes(shingles: np.ndarray) -> np.ndarray:
+    """A hash of each tree's prefix of ``LEAST_DEPTH`` values and of every longer one, tree by tree."""
+    values, prefix = minima(shingles).reshape(TREES, DEPTH), np.arange(TREES, dtype=np.uint64)
+    out = []
+    for depth in range(DEPTH):
+        prefix = bytesops.mix(prefix * np.uint64(bytesops.BASE) + values[:, depth])
+        out.append(prefix)
+    return np.stack(out[LEAST_DEPTH - 1 :], 1).ravel()
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, set digest, tree signatures and one byte of each MinHash for every document."""
+    """Set size, class of equal sets and tree prefixes of every document; the last two are null without shingles."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bytesops.blocks(batches):
-            sizes, digests, trees, sketches = [], [], [], []
-            for found in shingle_sets(block.column("text"), size):
-                sizes.append(len(found))
-                if not len(found):
-                    digests.append(None), trees.append(None), sketches.append(None)
-                    continue
-                digests.append(np.array([found.sum(), bytesops.mix(found).sum()]).tobytes())
-                low = minima(found)
-                keys = (low >> np.uint64(32)).astype(">u4").reshape(TREES, DEPTH)
-                trees.append([key.tobytes() for key in keys])
-                sketches.append(low.astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(trees, pa.list_(pa.binary())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "trees", "sketch"],
-            )
-
-    return in_tasks(docs.select(F.col("doc_id").cast("long"), "text"), signed, SIGNATURE)
-
-
-def neighbours(forest: DataFrame, similarity: float, reach: int) -> DataFrame:
-    """Candidate pairs: at most ``reach`` apart in a tree's order, with a common prefix, of different parts.
-
-    ``forest`` has ``tree, key, sketch, doc_id, part``. Documents that have a candidate
-    only between ``reach`` and ``FAR_REACH`` are paired with themselves.
-    """
-    least = similarity - SLACK
-
-    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if carried is not None:
-                table = pa.concat_tables([carried, table])
-            carried = table.slice(max(0, len(table) - FAR_REACH))
-            n = len(table)
-            part, ids, tree = (table.column(c).to_numpy() for c in ("part", "doc_id", "tree"))
-            keys = np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint32).reshape(n, DEPTH)
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(n, TREES * DEPTH)
-            for lag in range(1, min(FAR_REACH + 1, n)):
-                near = (keys[lag:, :LEAST_DEPTH] == keys[:-lag, :LEAST_DEPTH]).all(1) & (tree[lag:] == tree[:-lag]) & (part[lag:] != part[:-lag])
-                at = np.flatnonzero(near)
-                alike = (sketches[at + lag] == sketches[at]).mean(1)
-                at = at[alike >= least]
-                a, b = ids[at], ids[at + lag]
-                if lag > reach:
-                    a = b = np.unique(np.concatenate([a, b]))
-                    alike = np.zeros(len(a))
-                else:
-                    alike = alike[alike >= least]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], ["a", "b", "alike"])
-
-    ordered = forest.repartitionByRange("tree", "key", "sketch", "doc_id").sortWithinPartitions("tree", "key", "sketch", "doc_id")
-    return in_tasks(ordered, beside, "a long, b long, alike double").groupBy("a", "b").agg(F.max("alike").alias("alike"))
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` percent of their union."""
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in bytesops.blocks(batches, "text_b"):
-            left, right = shingle_sets(block.column("text_a"), size), shingle_sets(block.column("text_b"), size)
-            keep = []
-            for x, y in zip(left, right):
-                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
-            yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    pairs = pairs.select("a", "b").join(texts.selectExpr("id as a", "text as text_a"), "a").join(texts.selectExpr("id as b", "text as text_b"), "b")
-    return in_tasks(pairs, linked, "a long, b long")
+            sets = shingle_sets(block.column("text"), size)
+            classes = [class_of(found) if len(found) else None for found in sets]
+            trees = [prefixes(found).view(np.int64) if len(found) else None for found in sets]
+            columns = [pa.array(map(len, sets), pa.int64()), pa.array(classes, pa.int64()), pa.array(trees, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([block.column("row"), block.column("doc_id"), *columns], ["row", "doc_id", "n_shingles", "class", "prefixes"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    return in_tasks(rows, signed, SIGNATURE)
+
+
+def regions(rows: DataFrame, folder: str) -> DataFrame:
+    """``class, tile`` of every document in every tree: the region where it stands, as deep as the crowd asks."""
+    levels = DEPTH - LEAST_DEPTH + 1
+    starts = F.sequence(F.lit(1), F.lit(TREES * levels), F.lit(levels))
+    trees = rows.select("class", F.explode(F.transform(starts, lambda at: F.slice("prefixes", at, levels))).alias("prefix"))
+    trees = trees.withColumn("tile", F.col("prefix")[0])
+    for level in range(1, levels):
+        crowds = trees.groupBy("tile").count().where(F.col("count") > CROWD).select("tile", F.lit(True).alias("crowded"))
+        crowds = staged(crowds, folder, f"crowds-at-{level}")
+        if crowds.isEmpty():
+            break
+        trees = trees.join(crowds, "tile", "left").withColumn("tile", F.when(F.col("crowded"), F.col("prefix")[level]).otherwise(F.col("tile"))).drop("crowded")
+    return staged(trees.select("class", "tile"), folder, "regions")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``."""
-    spark = docs.sparkSession
-    folder = new_folder(spark)
+    folder = new_folder(docs.sparkSession)
     signed = staged(signatures(docs, size), folder, "signatures")
-    classes = staged(
-        signed.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "trees", "sketch")).alias("first")).select("digest", "first.*"),
-        folder,
-        "classes",
-    )
-    trees = F.posexplode("trees").alias("tree", "key")
-    similarity = percent / 100
-    found = staged(neighbours(classes.select("doc_id", "sketch", trees, F.col("doc_id").alias("part")), similarity, REACH), folder, "candidates")
-    ids = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    candidates = found.where("a <> b")
-    texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), folder, "texts")
-
-    ends = candidates.select("a", "b", "alike", F.explode(F.array("a", "b")).alias("doc_id"))
-    best = ends.groupBy("doc_id").agg(F.max(F.struct("alike", F.xxhash64("a", "b"), "a", "b")).alias("best"))
-    links = staged(confirmed(best.select("best.a", "best.b").distinct(), texts, size, percent), folder, "links-best")
-    groups = components(links, f"{folder}/best")
-    across = staged(confirmed(_across(candidates, groups), texts, size, percent), folder, "links-rest")
-    links = links.unionByName(across)
-    groups = components(links, f"{folder}/rest")
-    turn = 0
-    while True:
-        turn += 1
-        parts = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        parts = parts.select("doc_id", "sketch", trees, F.coalesce("component", "doc_id").alias("part"))
-        more = neighbours(parts, similarity, FAR_REACH).where("a <> b").join(candidates.select("a", "b"), ["a", "b"], "left_anti")
-        more = staged(more, folder, f"candidates-{turn}")
-        new = staged(confirmed(more, texts, size, percent), folder, f"links-{turn}") if not more.isEmpty() else more
-        if new.isEmpty():
-            break
-        candidates, links = candidates.unionByName(more), links.unionByName(new.select("a", "b"))
-        groups = components(links, f"{folder}/{turn}")
-    named = classes.select("digest", F.col("doc_id").alias("node")).join(groups, "node", "left")
-    named = named.select("digest", F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
-    )
-
-
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different components so far."""
-    for end in ("a", "b"):
-        pairs = pairs.join(groups.selectExpr(f"node as {end}", f"component as group_{end}"), end, "left")
-    return pairs.where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b")
+    found = linked_by_tiles(docs, signed, lambda rows: regions(rows, folder), size, percent, folder)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +98,9 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, with its columns unchanged."""
-    extra = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    """One document of each near-duplicate group, with its columns unchanged.
+
+    Rows of one id stay or go together, and stay if any of them does.
+    """
+    extra = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)

@@ -209,12 +209,11 @@ def _doc() -> F.Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long")).alias("doc")
 
 
-def tile_members(rows: DataFrame, folder: str) -> DataFrame:
-    """``tile, class, low, weight`` for the members of all tiles of two classes or more.
+def tile_members(members: DataFrame, folder: str) -> DataFrame:
+    """``tile, class, low, weight`` for the ``members(class, tile)`` of all tiles of two classes or more.
 
     Of tiles with the same members one is kept, and their number is its ``weight``. ``low`` is the lowest member.
     """
-    members = rows.select("class", F.explode("keys").alias("tile"))
     tiles = members.groupBy("tile").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"))
     tiles = tiles.where("low < high").groupBy("low", "high", "n", "all").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"))
     return members.join(staged(tiles.select("tile", "low", "weight"), folder, "tiles"), "tile")
@@ -240,10 +239,20 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     folder = new_folder(docs.sparkSession)
     every = staged(profiles(docs, size, percent), folder, "profiles")
+    tiles = lambda rows: rows.select("class", F.explode("keys").alias("tile"))
+    found = linked_by_tiles(docs, every, tiles, size, percent, folder)
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def linked_by_tiles(docs: DataFrame, every: DataFrame, tiles: Callable[[DataFrame], DataFrame], size: int, percent: int, folder: str) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for ``every(row, doc_id, n_shingles, class)`` row of ``docs``.
+
+    ``tiles`` gives ``class, tile`` for one row of each class; only classes that share a tile are compared.
+    """
     some = every.where("class is not null")
     first = staged(some.groupBy("class").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")), folder, "classes")
     rows = some.join(first.select("row"), "row", "left_semi")
-    members = staged(tile_members(rows, folder), folder, "members")
+    members = staged(tile_members(tiles(rows), folder), folder, "members")
     wanted = staged(rows.select("class", _doc()).join(members.select("class").distinct(), "class", "left_semi"), folder, "wanted")
     sets = staged(sets_of(docs, wanted, size), folder, "sets")
 
@@ -264,15 +273,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         waiting = pairs.where("a = b").select(F.col("a").alias("class"))
         if waiting.isEmpty():
             break
-        tiles = crowds.join(waiting, "class", "left_semi").select("tile").distinct()
+        open_tiles = crowds.join(waiting, "class", "left_semi").select("tile").distinct()
         skip, take = skip + take, 2 * take
-        crowds = staged(crowds.join(tiles, "tile", "left_semi"), folder, f"crowds-{skip}")
+        crowds = staged(crowds.join(open_tiles, "tile", "left_semi"), folder, f"crowds-{skip}")
 
     named = first.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.select("class", "component").join(names, "component").select("class", "component_id")
-    found = every.select("doc_id", "n_shingles", "class").join(named, "class", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return every.select("doc_id", "n_shingles", "class").join(named, "class", "left").drop("class")
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,27 @@ def test_near_duplicate_groups_equal_brute_force(corpus, prose):
     }
 
 
+@pytest.mark.parametrize("crowd", [1000, 40])
+def test_links_inside_a_crowd_are_found(corpus, crowd, monkeypatch):
+    """Documents of one made-up template, 0.8 alike, among which pairs are more alike."""
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    source = np.random.default_rng(1)
+    base, texts = [f"t{k}" for k in range(400)], []
+    for pair in range(150):
+        text = list(base)
+        for k in source.choice(400, 15, replace=False):
+            text[k] = f"p{pair}x{k}"
+        for copy in range(2):
+            own = list(text)
+            for k in source.choice(400, 4, replace=False):
+                own[k] = f"c{pair}x{copy}x{k}"
+            texts.append(" ".join(own))
+    rows = near_duplicates.near_duplicate_groups(corpus(texts), 3, 85).collect()
+    together = {r["doc_id"]: r["component_id"] for r in rows}
+    assert sum(together[2 * k] == together[2 * k + 1] for k in range(150)) >= (150 if crowd == 1000 else 148)
+    assert len(set(together.values())) >= 140
+
+
 def test_near_duplicates_of_odd_ids_and_of_nothing(corpus):
     rows = near_duplicates.near_duplicate_groups(corpus(["a b c d e f"] * 4, [None, 3, 3, 9])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in rows) == [(0, 0, True), (3, 3, True), (3, 3, True), (9, 3, False)]

@@ -72,6 +72,7 @@ def regions(rows: DataFrame, folder: str) -> DataFrame:
     """``class, tile`` of every document in every tree: the region where it stands, as deep as the crowd asks."""
     levels = DEPTH - LEAST_DEPTH + 1
     starts = F.sequence(F.lit(1), F.lit(TREES * levels), F.lit(levels))
+    rows = staged(rows.select("class", "prefixes"), folder, "prefixes")
     trees = rows.select("class", F.explode(F.transform(starts, lambda at: F.slice("prefixes", at, levels))).alias("prefix"))
     trees = trees.withColumn("tile", F.col("prefix")[0])
     for level in range(1, levels):

@@ -35,6 +35,7 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 TILE = 2048
 FIRST_PARTNERS = 4
 WHOLE = 1 << 64
+MARKS = 1024
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -169,39 +170,52 @@ def similar_in_tile(tile: pa.Table, percent: int, skip: int, take: int) -> pa.Ta
     return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` whose sets share at least ``percent`` percent of their union."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in bytesops.blocks(batches, "set_b"):
+        for block in bytesops.blocks(batches, "text_b"):
             keep = []
-            for x, y in zip(block.column("set_a"), block.column("set_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(*(shingle_sets(block.column(f"text_{end}"), size) for end in ("a", "b"))):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = sets.select("class", "set").join(ends, "class", "left_semi")
+    # Written first, a few pairs are known to be few, and then only their texts are moved.
+    ends = staged(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), folder, "ends")
+    texts = texts.select("class", "text").join(ends, "class", "left_semi")
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("class").alias(end), F.col("set").alias(f"set_{end}")), end)
-    return in_tasks(pairs.select("a", "b", "set_a", "set_b"), linked, "a long, b long")
+        pairs = pairs.join(texts.select(F.col("class").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return staged(in_tasks(pairs.select("a", "b", "text_a", "text_b"), linked, "a long, b long"), folder, "links")
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``class, n_shingles, bits, set`` for ``wanted(class, doc)``, each read from the text of one of its documents."""
+def marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc`` may be in ``wanted``, by a table of hashed bits that never exceeds 4 MB.
+
+    The more documents are wanted, the more others pass too; none of the wanted is missed.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(MARKS * 32768))
+    bits = wanted.select(place.alias("place")).selectExpr("place div 32768 as bucket", "place % 32768 as bit")
+    bits = bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    rows = rows.withColumn("place", place).withColumn("bucket", F.expr("place div 32768"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(place % 32768 div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return rows.join(F.broadcast(bits), "bucket").where(F.getbit(byte, (F.col("place") % 8).cast("int")) == 1).drop("place", "bucket", "bits")
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``class, n_shingles, bits, text`` for ``wanted(class, doc)``, each from one of its documents."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in bytesops.blocks(batches):
             found = shingle_sets(block.column("text"), size)
             # Another document of the same id may have another text.
             right = pa.array([len(x) > 0 and class_of(x) == name for x, name in zip(found, block.column("class").to_pylist())], pa.bool_())
-            columns = [pa.array(map(len, found), pa.int64()), pa.array(map(bitmap, found), pa.binary()), pa.array([x.tobytes() for x in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays([block.column("class"), *columns], ["class", "n_shingles", "bits", "set"]).filter(right)
+            columns = [pa.array(map(len, found), pa.int64()), pa.array(map(bitmap, found), pa.binary()), block.column("text")]
+            yield pa.RecordBatch.from_arrays([block.column("class"), *columns], ["class", "n_shingles", "bits", "text"]).filter(right)
 
     # Dealt by document already, equal rows meet without another shuffle.
-    rows = docs.select(_doc(), "text").join(wanted, "doc").select("doc", "class", "text").distinct()
-    return in_tasks(rows, hashed, "class long, n_shingles long, bits binary, set binary")
+    rows = marked(docs.select(_doc(), "text"), wanted).join(wanted, "doc").select("doc", "class", "text").distinct()
+    return in_tasks(rows, hashed, "class long, n_shingles long, bits binary, text string")
 
 
 def _doc() -> F.Column:
@@ -219,7 +233,7 @@ def tile_members(members: DataFrame, folder: str) -> DataFrame:
     return members.join(staged(tiles.select("tile", "low", "weight"), folder, "tiles"), "tile")
 
 
-def crowded(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def crowded(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Members of the tiles that hold more than one of ``groups``, with their bitmaps, by blocks of ``TILE`` members."""
     members = members.select("tile", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     members = members.select("tile", "class", F.coalesce("component", "class").alias("origin"))
@@ -228,7 +242,7 @@ def crowded(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame
     members = members.withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     block = [F.least("chunk", "other").alias("block_a"), F.greatest("chunk", "other").alias("block_b")]
-    return members.select("tile", *block, "class", "origin", "chunk").join(sets.select("class", "n_shingles", "bits"), "class")
+    return members.select("tile", *block, "class", "origin", "chunk").join(texts.select("class", "n_shingles", "bits"), "class")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -254,19 +268,19 @@ def linked_by_tiles(docs: DataFrame, every: DataFrame, tiles: Callable[[DataFram
     rows = some.join(first.select("row"), "row", "left_semi")
     members = staged(tile_members(tiles(rows), folder), folder, "members")
     wanted = staged(rows.select("class", _doc()).join(members.select("class").distinct(), "class", "left_semi"), folder, "wanted")
-    sets = staged(sets_of(docs, wanted, size), folder, "sets")
+    texts = staged(texts_of(docs, wanted, size), folder, "texts")
 
     lowest = members.where("class <> low").groupBy("class", "low").agg(F.sum("weight").alias("weight"))
     lowest = lowest.groupBy("class").agg(F.max(F.struct("weight", "low")).alias("best"))
-    links = staged(confirmed(lowest.select(F.col("best.low").alias("a"), F.col("class").alias("b")), sets, percent), folder, "links-lowest")
+    links = confirmed(lowest.select(F.col("best.low").alias("a"), F.col("class").alias("b")), texts, size, percent, f"{folder}/with-lowest")
     groups = components(links, f"{folder}/lowest")
 
-    crowds = staged(crowded(members, groups, sets), folder, "crowds")
+    crowds = staged(crowded(members, groups, texts), folder, "crowds")
     skip, take = 0, FIRST_PARTNERS
     while True:
         now = crowds.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
         pairs = staged(now.groupBy("tile", "block_a", "block_b").applyInArrow(tile_search(percent, skip, take), "a long, b long").distinct(), folder, f"pairs-{skip}")
-        new = staged(confirmed(pairs.where("a <> b"), sets, percent), folder, f"links-{skip}")
+        new = confirmed(pairs.where("a <> b"), texts, size, percent, f"{folder}/after-{skip}")
         if not new.isEmpty():
             links = links.unionByName(new)
             groups = components(links, f"{folder}/{skip}")

@@ -87,6 +87,18 @@ def test_lines_with_one_changed_word_are_found(corpus):
     assert removed[0] == 0 and removed[1] >= 0.9 * len(lines)
 
 
+@pytest.mark.parametrize("lines", [300, 3000])
+def test_lines_of_one_template_are_found(corpus, lines):
+    """Made-up lines with the same first and last words, each with a copy in which one inner word differs."""
+    source = np.random.default_rng(3)
+    inner = [[f"w{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}" for k in row] for row in source.integers(0, 9000, (lines, 10))]
+    changed = [[*row[:5], "other", *row[6:]] for row in inner]
+    rows = fuzzy_lines.without_repeated_lines(corpus(["\n".join(f"posted by {' '.join(row)} all rights" for row in half) for half in (inner, changed)])).collect()
+    removed = {r["doc_id"]: r["lines_removed"] for r in rows}
+    print("REMOVED", removed)
+    assert removed[0] < 0.01 * lines and removed[1] >= 0.85 * lines
+
+
 def test_overlong_lines_come_back_whole(corpus, prose):
     long = prose(12_000)
     rows = fuzzy_lines.without_repeated_lines(corpus([long + "\none line of five words", "one line of five words"])).collect()

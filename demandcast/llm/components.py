@@ -24,18 +24,24 @@ def _star(edges: DataFrame, upward: bool) -> DataFrame:
     return moved.unionByName(lowest.selectExpr("u as a", "low as b")).distinct()
 
 
+def _is_star(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it has larger ones."""
+    ends = edges.selectExpr("a as node", "1 as lower", "0 as upper").unionByName(edges.selectExpr("b as node", "0 as lower", "1 as upper"))
+    ends = ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("upper").alias("upper"))
+    return ends.where("lower > 1 or lower = 1 and upper = 1").isEmpty()
+
+
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``edges(a, b)`` that has a smaller one.
 
     Self-links and repeated links change nothing. Each round halves the distance to
-    the smallest node at least, and is written to ``folder`` before the next.
+    the smallest node at least, and is written to ``folder`` before the next. Links that
+    already lead straight to the smallest node need no round.
     """
     edges = staged(edges.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), folder, "links-0")
-    before, step = None, 0
-    while True:
+    step = 0
+    while not _is_star(edges):
         step += 1
-        edges = staged(_star(_star(edges, True), False), folder, f"links-{step}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
-        if now == before:
-            return edges.selectExpr("a as node", "b as component")
-        before = now
+        turned = _star(_star(edges, True), False)
+        edges = staged(turned.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct(), folder, f"links-{step}")
+    return edges.selectExpr("a as node", "b as component")

@@ -33,7 +33,7 @@ from demandcast.llm.staging import in_tasks, new_folder, staged
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 TILE = 2048
-FIRST_PARTNERS = 4
+FIRST_PARTNERS, MORE_PARTNERS = 4, 16
 WHOLE = 1 << 64
 MARKS = 1024
 
@@ -288,7 +288,7 @@ def linked_by_tiles(docs: DataFrame, every: DataFrame, tiles: Callable[[DataFram
         if waiting.isEmpty():
             break
         open_tiles = crowds.join(waiting, "class", "left_semi").select("tile").distinct()
-        skip, take = skip + take, 2 * take
+        skip, take = skip + take, MORE_PARTNERS * take
         crowds = staged(crowds.join(open_tiles, "tile", "left_semi"), folder, f"crowds-{skip}")
 
     named = first.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -78,6 +78,18 @@ def test_lines_that_nearly_repeat_go(corpus):
     assert [rows[k] for k in (3, 4, 5, 6)] == [(texts[k], 0) for k in (3, 4, 5, 6)]
 
 
+def test_line_removal_keeps_columns_of_any_name_and_null_characters(spark, corpus):
+    line = "one line of seven words stands here"
+    docs = corpus([line, f"{line}\nzero\x00\nend", None])
+    names = ["doc", "removed", "lines", "others", "lines_removed", "_doc", "_removed", "_lines"]
+    docs = docs.selectExpr("*", *[f"doc_id + {k} as {name}" for k, name in enumerate(names)], "7 as n_chars")
+    found = fuzzy_lines.drop_repeated_lines(spark, docs, "")
+    assert found.columns == docs.columns
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert [(rows[k]["text"], rows[k]["n_chars"]) for k in range(3)] == [(line, len(line)), ("zero\x00\nend", 9), (None, None)]
+    assert all(rows[i][name] == i + k for i in range(3) for k, name in enumerate(names))
+
+
 def test_lines_with_one_changed_word_are_found(corpus):
     words = np.random.default_rng(5).integers(10_000, 99_999, (80, 12)).astype(str)
     lines = [" ".join(f"w{w.translate(str.maketrans('0123456789', 'abcdefghij'))}" for w in line) for line in words]
@@ -95,7 +107,6 @@ def test_lines_of_one_template_are_found(corpus, lines):
     changed = [[*row[:5], "other", *row[6:]] for row in inner]
     rows = fuzzy_lines.without_repeated_lines(corpus(["\n".join(f"posted by {' '.join(row)} all rights" for row in half) for half in (inner, changed)])).collect()
     removed = {r["doc_id"]: r["lines_removed"] for r in rows}
-    print("REMOVED", removed)
     assert removed[0] < 0.01 * lines and removed[1] >= 0.85 * lines
 
 

@@ -1,5 +1,7 @@
 """Model properties: planted coefficients, statuses, exact gradients, training progress."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +111,21 @@ def test_kmeans_best_start_is_lowest():
     centers, inertia, inertias = fuzzy.kmeans(x, 3, np.random.default_rng(42), n_init=10)
     assert len(inertias) == 10 and inertia == min(inertias)
     assert centers.shape == (3, 2)
+
+
+def _peak_bytes(call):
+    tracemalloc.start()
+    try:
+        call()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_training_needs_no_number_per_row_rule_and_feature():
+    rng = np.random.default_rng(2)
+    b, n, k, d = 8, 400, 20, 10
+    x, y, mask = rng.normal(size=(b, n, d)), rng.normal(size=(b, n)), np.ones((b, n))
+    start = (x[:, :k].copy(), np.zeros((b, k, d)), np.zeros((b, k, d + 1)))
+    peak = _peak_bytes(lambda: fuzzy.train_batch(x, y, mask, x[:, :5], y[:, :5], mask[:, :5], *start, epochs=2))
+    assert peak < b * n * k * d * 8

@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,13 @@ def test_training_needs_no_number_per_row_rule_and_feature():
     start = (x[:, :k].copy(), np.zeros((b, k, d)), np.zeros((b, k, d + 1)))
     peak = _peak_bytes(lambda: fuzzy.train_batch(x, y, mask, x[:, :5], y[:, :5], mask[:, :5], *start, epochs=2))
     assert peak < b * n * k * d * 8
+
+
+def test_workers_train_on_plain_numbers():
+    rows = np.random.default_rng(3).normal(size=(12, 3))
+    series = pd.DataFrame({"district_id": [7], "train": [rows[:9].ravel()], "test": [rows[9:].ravel()]})
+    train = fuzzy.make_trainer(d=2, k=2, epochs=1, lr=0.01, weight_decay=1e-3, seed=42, batch_size=4)
+    fit = next(train(iter([series]))).iloc[0]
+    assert (fit["district_id"], fit["n_train"]) == (7, 9)
+    centers, _, inertias = fuzzy.kmeans(rows[:9, :2], 2, np.random.default_rng([42, 7]))
+    assert np.allclose(fit["init_centers"], centers) and np.allclose(fit["start_inertias"], inertias)

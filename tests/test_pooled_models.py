@@ -1,6 +1,7 @@
 """Models over the rows of all series: against NumPy, and stopped runs against unbroken ones."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -50,6 +51,15 @@ def test_a_stopped_run_ends_like_an_unbroken_one(rows, tmp_path):
     assert all(by_epoch[r["epoch"]] == r for r in whole)
 
 
+def test_sums_over_a_block_take_less_room_than_the_block():
+    values = np.random.default_rng(5).normal(size=(100_000, 8))
+    tracemalloc.start()
+    pooled_fuzzy.row_sums(values, np.random.default_rng(6).normal(size=6 * 22), True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < values.nbytes
+
+
 def test_the_start_is_near_the_best_clustering(rows):
     train = rows.where("split = 'train'")
     x = train.select(*X).toPandas().to_numpy()

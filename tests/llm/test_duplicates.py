@@ -110,6 +110,35 @@ def test_lines_of_one_template_are_found(corpus, lines):
     assert removed[0] < 0.01 * lines and removed[1] >= 0.85 * lines
 
 
+@pytest.mark.parametrize("part", [fuzzy_lines.PART, 7])
+def test_all_near_lines_of_a_crowded_bucket_meet(spark, part, monkeypatch):
+    """Made-up lines of one bucket: between any two that may be similar stand others."""
+    monkeypatch.setattr(fuzzy_lines, "PART", part)
+    source = np.random.default_rng(2)
+    kinds = [int(bits) for bits in source.integers(0, 1 << 62, 20)]
+    rows = [(k, int(source.integers(10, 20)), kinds[k % 20] ^ 1 << k % 7) for k in range(180)]
+    known = spark.createDataFrame([(*row, 1, 1, 1) for row in rows], "line long, n_words long, sketch long, simhash long, head long, tail long")
+    groups, group = spark.createDataFrame([(40, 20), (60, 20)], "node long, component long"), {40: 20, 60: 20}
+    found = [tuple(r) for r in fuzzy_lines.unmet_pairs(fuzzy_lines.buckets(known), groups).collect()]
+    wanted = {
+        (a, b) for a, n, x in rows for b, m, y in rows
+        if a < b and group.get(a, a) != group.get(b, b) and abs(n - m) <= max(n, m) // 5 and (x ^ y).bit_count() <= 2 * (max(n, m) // 5)
+    }
+    assert len(wanted) > 300 and sorted(found) == sorted(wanted)
+
+
+def test_rearranged_lines_of_one_simhash_are_compared(corpus):
+    """Three made-up orders of the same words: the last two are similar, the first is not."""
+    words = [f"w{chr(97 + k)}" for k in range(20)]
+    ends = lambda inner: " ".join(["one", "start", *inner, "one", "end"])
+    first, second = ends(words), ends(words[::-1])
+    third = ends([*words[::-1][:8], words[::-1][9], words[::-1][8], *words[::-1][10:]])
+    for texts in ([first, second, third], [second, first, third], [third, second, first]):
+        rows = fuzzy_lines.without_repeated_lines(corpus(texts)).collect()
+        gone = max(texts.index(second), texts.index(third))
+        assert {r["doc_id"]: r["lines_removed"] for r in rows} == {k: int(k == gone) for k in range(3)}
+
+
 def test_overlong_lines_come_back_whole(corpus, prose):
     long = prose(12_000)
     rows = fuzzy_lines.without_repeated_lines(corpus([long + "\none line of five words", "one line of five words"])).collect()

@@ -27,8 +27,10 @@ def _process_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = current_observations(batch).withColumn("month", month_start(F.col("obs_ts")))
-        candidates.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/obs/batch_id={batch_id}")
-        touched = [r["month"] for r in candidates.select("month").distinct().collect()]
+        stored = f"{out_dir}/obs/batch_id={batch_id}"
+        candidates.write.mode("overwrite").partitionBy("month").parquet(stored)
+        # Read back, the months are known without reducing the batch again.
+        touched = [r["month"] for r in spark.read.schema(candidates.schema).parquet(stored).select("month").distinct().collect()]
         if not touched:
             return
         history = spark.read.parquet(f"{out_dir}/obs").filter(

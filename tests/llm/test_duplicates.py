@@ -139,6 +139,14 @@ def test_rearranged_lines_of_one_simhash_are_compared(corpus):
         assert {r["doc_id"]: r["lines_removed"] for r in rows} == {k: int(k == gone) for k in range(3)}
 
 
+def test_similar_lines_go_whatever_stands_between_them(spark, corpus):
+    """Made-up lines with the same ends and word order reversed; only the last two are similar."""
+    words = [f"v{chr(97 + k)}" for k in range(20)]
+    orders = [words, words[::2] + words[1::2], words[1::2] + words[::2], words[::-1], [*words[::-1][:19], "other"]]
+    docs = corpus([" ".join(["one", "start", *inner, "one", "end"]) for inner in orders])
+    assert [r["text"] == "" for r in fuzzy_lines.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()] == [False] * 4 + [True]
+
+
 def test_overlong_lines_come_back_whole(corpus, prose):
     long = prose(12_000)
     rows = fuzzy_lines.without_repeated_lines(corpus([long + "\none line of five words", "one line of five words"])).collect()

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import fuzzy_lines, near_duplicates, repeated_spans, repeated_units
 from demandcast.llm.components import components
@@ -127,6 +128,19 @@ def test_all_near_lines_of_a_crowded_bucket_meet(spark, part, monkeypatch):
     assert len(wanted) > 300 and sorted(found) == sorted(wanted)
 
 
+def test_long_lines_of_different_words_are_no_candidates(corpus):
+    """Made-up lines of 104 words in one bucket: only the last two are near each other."""
+    source = np.random.default_rng(4)
+    inner = [[f"w{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)}" for k in row] for row in source.integers(0, 9000, (40, 100))]
+    inner.append([*inner[-1][:50], "other", *inner[-1][51:]])
+    lines = fuzzy_lines.line_hashes(corpus(["\n".join(f"one start {' '.join(row)} one end" for row in inner)])).withColumn("simhash", F.lit(1).cast("long")).cache()
+    place = {r["line"]: r["pos"] for r in lines.collect()}
+    members = fuzzy_lines.buckets(lines)
+    groups = lines.selectExpr("line as node", "line as component")
+    found = fuzzy_lines.unmet_pairs(members, groups).collect()
+    assert [{place[r["a"]], place[r["b"]]} for r in found] == [{39, 40}]
+
+
 def test_rearranged_lines_of_one_simhash_are_compared(corpus):
     """Three made-up orders of the same words: the last two are similar, the first is not."""
     words = [f"w{chr(97 + k)}" for k in range(20)]

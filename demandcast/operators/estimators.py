@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ class DemandModel(Model, _Demand, MLWritable, MLReadable):
     Districts that were not fitted get no predictions and are left out.
     """
 
-    def __init__(self, table: DataFrame | None = None, ensemble: GBTRegressionModel | None = None) -> None:
+    def __init__(self, table: DataFrame | None = None, ensemble: trees.BoostedTrees | None = None) -> None:
         super().__init__()
         self.table, self.ensemble = table, ensemble
 
@@ -83,7 +82,7 @@ class _ModelWriter(MLWriter):
 class _ModelReader(MLReader):
     def load(self, path: str) -> DemandModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        ensemble = GBTRegressionModel.load(f"{path}/trees") if metadata["trees"] else None
+        ensemble = trees.BoostedTrees.load(f"{path}/trees") if metadata["trees"] else None
         model = DemandModel(self.sparkSession.read.parquet(f"{path}/table"), ensemble)
         model._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(model, metadata)
@@ -91,7 +90,7 @@ class _ModelReader(MLReader):
 
 
 class _DemandEstimator(Estimator, _Demand, DefaultParamsWritable, DefaultParamsReadable):
-    def _model(self, table: DataFrame, ensemble: GBTRegressionModel | None = None) -> DemandModel:
+    def _model(self, table: DataFrame, ensemble: trees.BoostedTrees | None = None) -> DemandModel:
         return self._copyValues(DemandModel(table, ensemble))
 
 
